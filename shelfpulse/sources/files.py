@@ -115,8 +115,9 @@ def write_column_snapshot(df: DataFrame, path: str, rows_per_file: int = 50_000)
     aggs = [F.map_from_entries(F.collect_list(F.struct("_label", F.col(c)))).alias(c)
             for c in cols]
     grouped = labelled.groupBy("_file").agg(*aggs)
-    (grouped.select(F.to_json(F.struct(*cols)).alias("value"))
-     .write.mode("overwrite").text(path))
+    # One object per file: each group is written alone in its own folder.
+    (grouped.select("_file", F.to_json(F.struct(*cols)).alias("value"))
+     .repartition("_file").write.mode("overwrite").partitionBy("_file").text(path))
 
 
 def json_snapshot_scan(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -127,7 +128,7 @@ def json_snapshot_scan(spark: SparkSession, path: str, columns: list[str]) -> Da
     column (numbers as their JSON text, NULL for null or missing).  A folder
     of files gives the union of their rows.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"),
         F.from_json("value", "map<string, map<string, string>>").alias("doc"))
     cells = (files.select("_file", F.explode("doc").alias("column", "cells"))
