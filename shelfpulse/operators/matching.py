@@ -46,7 +46,9 @@ def book_anchors(catalog: DataFrame) -> DataFrame:
 
 def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
     p = posts.select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"))
-    exploded = p.select("*", F.explode("pw").alias("anchor"))
+    # explode_outer: an inner explode makes the optimizer add a "non-empty
+    # words" filter that would split every post's text a second time.
+    exploded = p.select("*", F.explode_outer("pw").alias("anchor"))
     joined = exploded.join(F.broadcast(anchors), "anchor")
     ok = F.forall("book_words", lambda w: F.array_contains("pw", w))
     return joined.where(ok).select("post_id", "query", *keep)
@@ -54,7 +56,7 @@ def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str])
 
 def _candidates_shuffle(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
     p = posts.select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"))
-    post_word = p.select("post_id", F.explode("pw").alias("word"))
+    post_word = p.select("post_id", F.explode_outer("pw").alias("word")).where(F.col("word").isNotNull())
     cand = (post_word.withColumnRenamed("word", "anchor")
             .join(anchors, "anchor")
             .select("post_id", "query", "book_words")

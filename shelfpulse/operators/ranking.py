@@ -35,15 +35,17 @@ def weekly_mentions(count_replies: DataFrame, as_of: dt.datetime = config.AS_OF)
     """
     lo, hi = week_bounds(as_of)
     in_week = lambda b: (b["start_date"] >= lo) & (b["start_date"] < hi)
+    # One projection per reply, so each body is parsed once; the "usable"
+    # test sits inside the aggregate (max ignores NULLs) rather than in a
+    # filter that the optimizer would evaluate as a second parse.
     per_reply = (replies.reply_buckets(count_replies)
-                 .where(F.size("buckets") > 0)
-                 .select("request_url", "fetched_at", "reply_id",
-                         F.size(F.filter("buckets", in_week)).alias("n_week"),
-                         F.aggregate(F.filter("buckets", in_week), F.lit(0).cast("bigint"),
-                                     lambda acc, b: acc + F.coalesce(b["tweet_count"], F.lit(0)))
-                         .alias("total")))
-    latest = F.max(F.struct("fetched_at", "reply_id", "n_week", "total")).alias("r")
-    return (per_reply.groupBy("request_url").agg(latest)
+                 .select("request_url", F.when(F.size("buckets") > 0, F.struct(
+                     "fetched_at", "reply_id",
+                     F.size(F.filter("buckets", in_week)).alias("n_week"),
+                     F.aggregate(F.filter("buckets", in_week), F.lit(0).cast("bigint"),
+                                 lambda acc, b: acc + F.coalesce(b["tweet_count"], F.lit(0)))
+                     .alias("total"))).alias("reply")))
+    return (per_reply.groupBy("request_url").agg(F.max("reply").alias("r"))
             .where(F.col("r.n_week") > 0)
             .select("request_url", F.col("r.total").alias("total_count")))
 
