@@ -203,7 +203,8 @@ def mentions(posts: pd.DataFrame, cat_queries) -> dict[tuple[str, str], pd.Times
         pw = {w for w in NON_WORD.split(p.text.lower()) if w}
         for q, bw in books:
             if bw <= pw:
-                out[(p.id, q)] = p.created_at
+                key = (p.id, q)
+                out[key] = min(out[key], p.created_at) if key in out else p.created_at
     return out
 
 
