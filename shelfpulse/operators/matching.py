@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
-from shelfpulse.session import cut_lineage
+from shelfpulse.session import cut_lineage, spread
 
 BROADCAST_BOOKS = 500_000
 
@@ -80,6 +80,7 @@ def mention_candidates(posts: DataFrame, catalog: DataFrame, keep: list[str] | N
     Repeated deliveries give repeated rows; see ``mention_match``.
     """
     keep = list(keep or [])
+    posts = spread(posts.select("id", "text", *[c for c in keep if c != "text"]))
     anchors = cut_lineage(book_anchors(catalog))
     if anchors.count() <= broadcast_books:
         return _candidates_broadcast(posts, anchors, keep)

@@ -45,3 +45,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its source is under-split.
+
+    CPU-heavy per-row work (splitting post text into words) would otherwise
+    run in as many tasks as the source has splits, which for one large
+    unsplittable file is one.  Sources already split at least as finely as
+    the default parallelism, and streams, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
