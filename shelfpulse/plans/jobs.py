@@ -76,27 +76,29 @@ def metadata_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None
                         run_id: str | None = None) -> DataFrame:
     """Validate the current run's metadata replies and add their books to history.
 
-    Non-ok replies go to a quarantine table.  The history is partitioned by
-    ``run_id``; ingesting a run again replaces that run's rows.
+    Non-ok replies go to a quarantine table.  Only the new run is written:
+    its books go to partition ``run_id`` of ``out_dir/metadata_history``
+    with dynamic partition overwrite, so ingesting a run again replaces
+    that run's rows and leaves the stored history untouched.  The result is
+    the stored history plus the ingested runs.
     """
     t = common.tables(spark, base_dir)
     out = _out(spark, out_dir, "ingest-job")
     _quarantine(replies.meta_reply_validation(t.meta_replies), t.meta_replies,
                 f"{out}/quarantine")
+    fresh = common.new_metadata(t)
+    if run_id is not None:
+        fresh = fresh.withColumn("run_id", F.lit(run_id))
     history = f"{out}/metadata_history"
-    stored = t.book_meta
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        stored.write.mode("overwrite").partitionBy("run_id").parquet(history)
-        fresh = common.new_metadata(t)
-        if run_id is not None:
-            fresh = fresh.withColumn("run_id", F.lit(run_id))
         (fresh.select(*META_COLUMNS).write.mode("overwrite")
          .partitionBy("run_id").parquet(history))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.schema(schemas.BOOK_META).parquet(history).select(*META_COLUMNS)
+    ingested = spark.read.schema(schemas.BOOK_META).parquet(history).select(*META_COLUMNS)
+    return t.book_meta.select(*META_COLUMNS).unionByName(ingested)
 
 
 def count_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
