@@ -32,6 +32,11 @@ def _word_seq(s: Column) -> Column:
     return F.filter(F.split(F.lower(s), text.NON_WORD_RUN), lambda x: x != "")
 
 
+def _keyword_seq(s: Column) -> Column:
+    """Words of free text normalized like a query: tags and stop words dropped."""
+    return text.keyword_words(F.regexp_replace(s, text.ANGLE_SPAN, " "), F.lit(""))
+
+
 def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
     """Score (post_id, query, text, title_short, authors) pairs.
 
@@ -40,9 +45,9 @@ def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
     has_cue: the post uses a reading cue word.
     """
     cues = list(READING_CUES if cues is None else cues)
-    post_seq = _phrase(_word_seq(F.col("text")))
-    title_words = text.keyword_words("title_short", F.lit(""))
-    author_words = F.filter(_word_seq(F.col("authors")), lambda w: ~w.isin(["dr", "jr", "sr"]))
+    post_seq = _phrase(_keyword_seq(F.col("text")))
+    title_words = _keyword_seq(F.col("title_short"))
+    author_words = _keyword_seq(F.col("authors"))
     title_phrase = (F.size(title_words) > 0) & post_seq.contains(_phrase(title_words))
     author_phrase = (F.size(author_words) > 0) & (
         post_seq.contains(_phrase(author_words))
@@ -66,3 +71,13 @@ def book_post_relevance(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     books = catalog.select("query", "title_short", "authors")
     pairs = cand.dropDuplicates(["post_id", "query"]).join(books, "query")
     return score_pairs(pairs)
+
+
+def relevant_matches(posts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(post_id, query, created_at) for matches judged to be about the book."""
+    cand = matching.mention_candidates(posts, catalog, ["text", "created_at"])
+    books = catalog.select("query", "title_short", "authors")
+    scored = score_pairs(cand.join(books, "query"))
+    keep = scored.where("is_about_book").select("post_id", "query")
+    firsts = cand.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))
+    return firsts.join(keep.distinct(), ["post_id", "query"], "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators import mentions, ranking, relevance
+from shelfpulse.operators import matching, mentions, ranking, relevance
 from shelfpulse.plans import common
 from shelfpulse.session import cut_lineage
 
@@ -56,3 +56,20 @@ def book_post_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relevance verdict for every post that matches a catalog book."""
     t = common.tables(spark, base_dir)
     return relevance.book_post_relevance(t.posts, common.book_catalog(t))
+
+
+def rising_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week-over-week change of each catalog book's mentions in the post feed."""
+    t = common.tables(spark, base_dir)
+    catalog = common.book_catalog(t)
+    matches = matching.mention_match(mentions.two_week_posts(t.posts), catalog)
+    return mentions.weekly_change(matches)
+
+
+def relevant_weekly_top_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The week's top 100 counting only mentions judged to be about the book."""
+    t = common.tables(spark, base_dir)
+    catalog = cut_lineage(common.book_catalog(t))
+    found = relevance.relevant_matches(mentions.week_posts(t.posts), catalog)
+    totals = mentions.weekly_mentions_posts(found)
+    return ranking.rank_top_books(totals, catalog, t.earliest_editions)
