@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import config, schemas
 from shelfpulse.functions import text
+from shelfpulse.session import spread
 
 META_COLUMNS = ["isbn", "title", "authors", "publisher", "pages",
                 "date_published", "image", "binding", "run_id"]
@@ -73,8 +74,10 @@ def min_distinct_tokens(df: DataFrame, minimum: int = 3) -> DataFrame:
 def doubled_phrase_filter(df: DataFrame) -> DataFrame:
     """Drop queries in which every distinct word occurs exactly twice."""
     words = text.query_words("query")
-    all_twice = F.forall(
-        words, lambda w: F.size(F.filter(words, lambda v: v == w)) == 2)
+    # Every distinct word exactly twice <=> the sorted words equal the
+    # sorted distinct words each written twice (no quadratic counting).
+    doubled = F.flatten(F.transform(F.array_distinct(words), lambda w: F.array(w, w)))
+    all_twice = F.array_sort(words) == F.array_sort(doubled)
     return df.where(~all_twice)
 
 
@@ -109,7 +112,7 @@ def build_catalog(meta: DataFrame, stop_words: list[str] | None = None) -> DataF
     complete_metadata_filter, min_distinct_tokens, doubled_phrase_filter,
     canonical_query_key, first_per_query, author_only_filter.
     """
-    return (meta
+    return (spread(meta)
             .transform(author_list_clean)
             .transform(short_title)
             .transform(lambda d: text_normalize(d, stop_words))

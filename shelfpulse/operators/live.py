@@ -78,7 +78,8 @@ def update_feed(top_books: DataFrame, deltas: DataFrame) -> DataFrame:
             .select("query", F.col("shortened_title").alias("title"), "author", "delta", "cursor"))
     message = F.concat(F.col("delta").cast("string"), F.lit(" mentions of "), F.col("title"),
                        F.lit(" by "), F.col("author"), F.lit(" since "),
-                       F.date_format("cursor", "yyyy-MM-dd HH:mm:ss"), F.lit("."))
+                       F.date_format(F.to_utc_timestamp("cursor", F.current_timezone()),
+                                     "yyyy-MM-dd HH:mm:ss"), F.lit("."))
     return rows.withColumn("message", message)
 
 

@@ -103,3 +103,18 @@ def test_live_leaderboard_joins_on_query(spark):
     assert [(r["query"], r["mentions"]) for r in rounds] == [("B", 13), ("A", 10)]
     first = live.refresh_rounds(top, deltas).where("round = 1").orderBy("rank").collect()
     assert [(r["query"], r["mentions"]) for r in first] == [("A", 10), ("B", 8)]
+
+
+def test_update_message_is_utc_in_any_session_zone(spark):
+    top = spark.createDataFrame([(1, "A", "x", 2000, 10, "A")],
+                                "rank int, shortened_title string, author string, year int, "
+                                "mentions bigint, query string")
+    cursor = dt.datetime(2026, 12, 12, 1, 30, 2, tzinfo=dt.timezone.utc)
+    deltas = spark.createDataFrame([("A", cursor, 5)], "query string, cursor timestamp, delta bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        message = live.update_feed(top, deltas).first()["message"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert message == "5 mentions of A by x since 2026-12-12 01:30:02."
