@@ -123,7 +123,7 @@ def json_snapshot_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the catalog as column-oriented JSON and read it back as strings."""
     catalog = book_catalog(spark, base_dir).select(*SNAPSHOT_COLUMNS)
     path = f"{new_work_dir(spark, 'catalog-json')}/snapshot"
-    files.write_column_snapshot(catalog, path)
+    files.write_column_snapshot(catalog, path, label="query")
     return files.json_snapshot_scan(spark, path, SNAPSHOT_COLUMNS)
 
 

@@ -101,16 +101,19 @@ def append_run(df: DataFrame, path: str, run_id: str) -> None:
 
 # --- column-oriented JSON snapshots ----------------------------------------
 
-def write_column_snapshot(df: DataFrame, path: str, rows_per_file: int = 50_000) -> None:
+def write_column_snapshot(df: DataFrame, path: str, label: str,
+                          rows_per_file: int = 50_000) -> None:
     """Write ``df`` as column-oriented JSON files ``{column: {row_label: value}}``.
 
-    Rows are labelled with a unique id and hashed into files of about
-    ``rows_per_file`` rows; each file is one bounded group.
+    ``label`` names a column with a unique value per row; it becomes the row
+    label, and its hash picks the file, so a recomputed task writes exactly
+    the rows it wrote before.  Files hold about ``rows_per_file`` rows, each
+    file one bounded group written alone.
     """
     n = df.count()
     files = max(1, -(-n // rows_per_file))
     cols = df.columns
-    labelled = df.withColumn("_label", F.monotonically_increasing_id().cast("string"))
+    labelled = df.withColumn("_label", F.col(label).cast("string"))
     labelled = labelled.withColumn("_file", F.pmod(F.xxhash64("_label"), F.lit(files)))
     aggs = [F.map_from_entries(F.collect_list(F.struct("_label", F.col(c)))).alias(c)
             for c in cols]

@@ -54,11 +54,11 @@ def test_publish_twice_replaces_run(spark, scratch):
 def test_column_snapshot_round_trip(spark, scratch):
     df = spark.createDataFrame([("0001", "T", 10, None), ("0002", "Löve", None, "b")],
                                "isbn string, title string, pages int, binding string")
-    files.write_column_snapshot(df, f"{scratch}/s", rows_per_file=1)
+    files.write_column_snapshot(df, f"{scratch}/s", label="isbn", rows_per_file=1)
     back = files.json_snapshot_scan(spark, f"{scratch}/s", df.columns)
     got = sorted((r["isbn"], r["title"], r["pages"], r["binding"]) for r in back.collect())
     assert got == [("0001", "T", "10", None), ("0002", "Löve", None, "b")]
-    assert back.select("row_label").distinct().count() == 2
+    assert sorted(r["row_label"] for r in back.collect()) == ["0001", "0002"]
 
 
 def test_column_snapshot_reads_pandas_shape(spark, scratch):
@@ -67,3 +67,13 @@ def test_column_snapshot_reads_pandas_shape(spark, scratch):
         fh.write('{"isbn": {"0": "0001", "1": "0002"}, "pages": {"0": 12, "1": null}}')
     back = files.json_snapshot_scan(spark, f"{scratch}/pd", ["isbn", "pages"])
     assert sorted(map(tuple, back.collect())) == [("0", "0001", "12"), ("1", "0002", None)]
+
+
+def test_catalog_snapshot_round_trip(spark, tables_dir):
+    from shelfpulse.plans import catalog as pc
+    cols = pc.SNAPSHOT_COLUMNS
+    back = pc.json_snapshot_scan(spark, tables_dir)
+    catalog = pc.book_catalog(spark, tables_dir).select(*[F.col(c).cast("string") for c in cols])
+    assert [r["row_label"] == r["query"] for r in back.collect()] == [True] * back.count()
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, catalog.collect()), key=repr)
