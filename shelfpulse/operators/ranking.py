@@ -3,7 +3,7 @@
 The heavy steps are the totals (one partial aggregation per request URL)
 and the join to the catalog.  After that each row is one catalog book, and
 the two edition-deduplication passes are partial aggregations on small keys.
-The curated earliest-edition list is fixed in size, so it is broadcast.
+The curated earliest-edition list is small and joined after a size check.
 """
 
 from __future__ import annotations
@@ -81,13 +81,15 @@ def earliest_edition_join(df: DataFrame, editions: DataFrame) -> DataFrame:
     """Use the curated earliest-edition year where title key and author match.
 
     The list is reduced to its lowest non-NULL year per (title key, author)
-    so the join cannot fan out; the list is small and fixed, so broadcast.
+    so the join cannot fan out.  It is small, so Spark's size check (the
+    broadcast threshold, re-checked at run time by AQE) broadcasts it; a
+    larger list would fall back to a shuffle join.
     """
     curated = (editions.where(F.col("year").isNotNull())
                .groupBy(text.title_key("title").alias("tkey"), "author")
                .agg(F.min("year").alias("list_year")))
     keyed = df.withColumn("tkey", text.title_key("title_short"))
-    joined = keyed.join(F.broadcast(curated), ["tkey", "author"], "left")
+    joined = keyed.join(curated, ["tkey", "author"], "left")
     return joined.select(
         "query", F.col("title_short").alias("shortened_title"), "author",
         F.coalesce("list_year", "year").cast("int").alias("year"),

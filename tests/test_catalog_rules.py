@@ -8,6 +8,7 @@ from shelfpulse.operators import catalog as cat
 
 
 def meta(spark, rows):
+    """Metadata rows made up for the test (ISBNs are row numbers)."""
     full = []
     for i, r in enumerate(rows):
         title, authors = r[0], r[1]

@@ -18,6 +18,7 @@ def catalog(spark, qs):
     return spark.createDataFrame([(q,) for q in qs], "query string")
 
 
+# Posts and catalog queries made up for the test.
 TEXTS = ["Woolf, Virginia: WAVES!", "virginia woolf", "RT @x: the waves by virginia woolf 📚",
          "WAVES waves Virginia\tWoolf again", "the rain in spain", "Les Misérables by Hugo Victor",
          "les miserables hugo victor"]

@@ -18,6 +18,7 @@ def test_parquet_ctas_rerun_keeps_one_copy(spark, scratch):
 
 
 def test_gzip_json_round_trip_keeps_zeros(spark, scratch):
+    # ISBNs and the stray files are made up for the test.
     df = spark.createDataFrame([("0001234567",), ("0001234567",), ("1000000000",)], "ISBN string")
     files.json_gzip_export(df, f"{scratch}/j")
     with open(f"{scratch}/j/notes.txt", "w") as fh:
