@@ -37,11 +37,12 @@ def book_anchors(catalog: DataFrame) -> DataFrame:
     the catalog, which is small next to the post feed.
     """
     books = catalog.select("query", F.array_distinct(text.query_words("query")).alias("book_words"))
-    pairs = books.select("query", F.explode("book_words").alias("word"))
+    pairs = books.select("query", "book_words", F.explode("book_words").alias("word"))
     freq = pairs.groupBy("word").agg(F.count("*").alias("df"))
-    anchor = (pairs.join(freq, "word")
-              .groupBy("query").agg(F.min(F.struct("df", "word"))["word"].alias("anchor")))
-    return anchor.join(books, "query").select("anchor", "query", "book_words")
+    # The book's words ride along in the minimum, so no join back is needed.
+    best = F.min(F.struct("df", "word", "book_words")).alias("b")
+    return (pairs.join(freq, "word").groupBy("query").agg(best)
+            .select(F.col("b.word").alias("anchor"), "query", F.col("b.book_words").alias("book_words")))
 
 
 def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
