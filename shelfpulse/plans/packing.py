@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import config
 from shelfpulse.functions import text
-from shelfpulse.operators import live, mentions, packing, ranking
+from shelfpulse.operators import mentions, packing, ranking
 from shelfpulse.plans import common
 from shelfpulse.session import cut_lineage
 

@@ -1,7 +1,6 @@
 """Catalog rules on small hand-built metadata rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.operators import catalog as cat

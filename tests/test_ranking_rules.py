@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shelfpulse.functions import text
 from shelfpulse.operators import live, ranking, reports
 
