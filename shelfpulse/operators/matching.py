@@ -57,7 +57,11 @@ def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str])
 
 def _candidates_shuffle(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
     p = posts.select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"))
-    post_word = p.select("post_id", F.explode_outer("pw").alias("word")).where(F.col("word").isNotNull())
+    # Most post words occur in no book; drop them before the two shuffles.
+    vocab = anchors.select(F.explode("book_words").alias("word")).distinct()
+    post_word = (p.select("post_id", F.explode_outer("pw").alias("word"))
+                 .where(F.col("word").isNotNull())
+                 .join(vocab, "word", "left_semi"))
     cand = (post_word.withColumnRenamed("word", "anchor")
             .join(anchors, "anchor")
             .select("post_id", "query", "book_words")
