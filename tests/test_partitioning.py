@@ -23,3 +23,11 @@ def test_matches_independent_of_input_split(spark, tables_dir):
     a = sorted(map(tuple, matching.mention_match(t.posts, catalog).collect()))
     b = sorted(map(tuple, matching.mention_match(t.posts.repartition(13), catalog).collect()))
     assert a == b
+
+
+def test_shuffle_matcher_equals_broadcast_matcher(spark, tables_dir):
+    t = common.tables(spark, tables_dir)
+    catalog = common.book_catalog(t)
+    a = sorted(map(tuple, matching.mention_match(t.posts, catalog).collect()))
+    b = sorted(map(tuple, matching.mention_match(t.posts, catalog, broadcast_books=0).collect()))
+    assert a == b and len(a) > 0
