@@ -56,26 +56,29 @@ def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str])
 
 
 def _candidates_shuffle(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
-    p = posts.select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"))
+    # A delivery is (post id, hash of its text): two different posts that
+    # share an id are verified on their own words, never on a mix.
+    p = posts.select(F.col("id").alias("post_id"), F.xxhash64("text").alias("tkey"), *keep,
+                     text.post_words("text").alias("pw"))
     # Most post words occur in no book; drop them before the two shuffles.
     vocab = anchors.select(F.explode("book_words").alias("word")).distinct()
-    post_word = (p.select("post_id", F.explode_outer("pw").alias("word"))
+    post_word = (p.select("post_id", "tkey", F.explode_outer("pw").alias("word"))
                  .where(F.col("word").isNotNull())
                  .join(vocab, "word", "left_semi"))
     cand = (post_word.withColumnRenamed("word", "anchor")
             .join(anchors, "anchor")
-            .select("post_id", "query", "book_words")
+            .select("post_id", "tkey", "query", "book_words")
             .distinct())
-    need = cand.select("post_id", "query", F.size("book_words").alias("n"),
+    need = cand.select("post_id", "tkey", "query", F.size("book_words").alias("n"),
                        F.explode("book_words").alias("word"))
-    found = (need.join(post_word, ["post_id", "word"])
-             .groupBy("post_id", "query", "n").agg(F.count_distinct("word").alias("hits"))
+    found = (need.join(post_word, ["post_id", "tkey", "word"])
+             .groupBy("post_id", "tkey", "query", "n").agg(F.count_distinct("word").alias("hits"))
              .where(F.col("hits") == F.col("n"))
-             .select("post_id", "query"))
+             .select("post_id", "tkey", "query"))
     if not keep:
-        return found
-    attrs = p.select("post_id", *keep)
-    return found.join(attrs, "post_id")
+        return found.select("post_id", "query")
+    attrs = p.select("post_id", "tkey", *keep)
+    return found.join(attrs, ["post_id", "tkey"]).select("post_id", "query", *keep)
 
 
 def mention_candidates(posts: DataFrame, catalog: DataFrame, keep: list[str] | None = None,
