@@ -57,7 +57,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input split.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
