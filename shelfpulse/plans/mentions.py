@@ -73,3 +73,10 @@ def relevant_weekly_top_books(spark: SparkSession, base_dir: str) -> DataFrame:
     found = relevance.relevant_matches(mentions.week_posts(t.posts), catalog)
     totals = mentions.weekly_mentions_posts(found)
     return ranking.rank_top_books(totals, catalog, t.earliest_editions)
+
+
+def author_weekly_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly mentions per author across the whole catalog."""
+    t = common.tables(spark, base_dir)
+    catalog = cut_lineage(common.book_catalog(t))
+    return mentions.author_weekly_mentions(common.week_mentions(t, catalog), catalog)
