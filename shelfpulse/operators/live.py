@@ -52,9 +52,11 @@ def mention_deltas(cursors: DataFrame, posts: DataFrame, catalog: DataFrame) ->
     recent = posts if start is None else posts.where(F.col("created_at") >= F.lit(start))
     books = catalog.join(F.broadcast(cursors.select("query")), "query", "left_semi")
     cand = matching.mention_candidates(recent, books, ["created_at"], broadcast_books=1 << 30)
-    counted = (cand.join(F.broadcast(cursors), "query")
+    # Each (post, book) once, dated by its earliest matching delivery.
+    firsts = cand.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))
+    counted = (firsts.join(F.broadcast(cursors), "query")
                .where(F.col("created_at") >= F.col("cursor"))
-               .groupBy("query").agg(F.count_distinct("post_id").alias("delta")))
+               .groupBy("query").agg(F.count("*").alias("delta")))
     return (cursors.join(counted, "query", "left")
             .select("query", "cursor", F.coalesce("delta", F.lit(0)).cast("bigint").alias("delta")))
 
