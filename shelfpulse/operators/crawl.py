@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse import config
+from shelfpulse.operators import skew
 
 LOCATOR_COLUMNS = ["url", "warc_filename", "warc_record_offset", "warc_record_length"]
 
@@ -77,5 +78,9 @@ def isbn_batches(isbns: DataFrame, batch_size: int = config.META_BATCH_SIZE,
 
 
 def isbn_enrich(books: DataFrame, isbns: DataFrame) -> DataFrame:
-    """Keep metadata rows whose ISBN was mined (string equality)."""
-    return books.join(isbns.select("isbn"), "isbn", "left_semi")
+    """Keep metadata rows whose ISBN was mined (string equality).
+
+    An ISBN returned very often is split off and checked against a
+    broadcast of just the hot ISBNs.
+    """
+    return skew.split_join(books, isbns.select("isbn").distinct(), "isbn", "left_semi")

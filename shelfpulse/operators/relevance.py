@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
-from shelfpulse.operators import matching
+from shelfpulse.operators import matching, skew
 
 # Words that signal a post talks about a book it names.
 READING_CUES = (
@@ -69,7 +69,7 @@ def book_post_relevance(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Relevance features and verdict for every distinct (post, book) match."""
     cand = matching.mention_candidates(posts, catalog, ["text"])
     books = catalog.select("query", "title_short", "authors")
-    pairs = cand.dropDuplicates(["post_id", "query"]).join(books, "query")
+    pairs = skew.split_join(cand.dropDuplicates(["post_id", "query"]), books, "query", "inner")
     return score_pairs(pairs)
 
 
@@ -77,7 +77,7 @@ def relevant_matches(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """(post_id, query, created_at) for matches judged to be about the book."""
     cand = matching.mention_candidates(posts, catalog, ["text", "created_at"])
     books = catalog.select("query", "title_short", "authors")
-    scored = score_pairs(cand.join(books, "query"))
+    scored = score_pairs(skew.split_join(cand, books, "query", "inner"))
     keep = scored.where("is_about_book").select("post_id", "query")
     firsts = cand.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))
     return firsts.join(keep.distinct(), ["post_id", "query"], "left_semi")
