@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import config
 from shelfpulse.operators import skew
+from shelfpulse.session import cut_lineage
 
 LOCATOR_COLUMNS = ["url", "warc_filename", "warc_record_offset", "warc_record_length"]
 
@@ -83,4 +84,4 @@ def isbn_enrich(books: DataFrame, isbns: DataFrame) -> DataFrame:
     An ISBN returned very often is split off and checked against a
     broadcast of just the hot ISBNs.
     """
-    return skew.split_join(books, isbns.select("isbn").distinct(), "isbn", "left_semi")
+    return skew.split_join(cut_lineage(books), isbns.select("isbn").distinct(), "isbn", "left_semi")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfpulse import config
 from shelfpulse.functions import text
 from shelfpulse.operators import skew
+from shelfpulse.session import cut_lineage
 
 
 def _greedy_pack(limit: int, sep_len: int):
@@ -92,7 +93,8 @@ def pack_counts(packs: DataFrame, matches: DataFrame, prefix: str = config.COUNT
     """Distinct posts per pack: a post counts once when it mentions any member."""
     members = pack_members(packs, prefix, separator)
     # One member row per query; a very popular book is split off by broadcast.
-    hits = (skew.split_join(matches.select("post_id", "query"), members, "query", "inner")
+    pairs = cut_lineage(matches.select("post_id", "query"))
+    hits = (skew.split_join(pairs, members, "query", "inner")
             .groupBy("request_url").agg(F.count_distinct("post_id").alias("n_posts")))
     return (packs.select("request_url").join(hits, "request_url", "left")
             .select("request_url", F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts")))

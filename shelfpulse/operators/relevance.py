@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
 from shelfpulse.operators import matching, skew
+from shelfpulse.session import cut_lineage
 
 # Words that signal a post talks about a book it names.
 READING_CUES = (
@@ -69,13 +70,14 @@ def book_post_relevance(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Relevance features and verdict for every distinct (post, book) match."""
     cand = matching.mention_candidates(posts, catalog, ["text"])
     books = catalog.select("query", "title_short", "authors")
-    pairs = skew.split_join(cand.dropDuplicates(["post_id", "query"]), books, "query", "inner")
+    firsts = cut_lineage(cand.dropDuplicates(["post_id", "query"]))
+    pairs = skew.split_join(firsts, books, "query", "inner")
     return score_pairs(pairs)
 
 
 def relevant_matches(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """(post_id, query, created_at) for matches judged to be about the book."""
-    cand = matching.mention_candidates(posts, catalog, ["text", "created_at"])
+    cand = cut_lineage(matching.mention_candidates(posts, catalog, ["text", "created_at"]))
     books = catalog.select("query", "title_short", "authors")
     scored = score_pairs(skew.split_join(cand, books, "query", "inner"))
     keep = scored.where("is_about_book").select("post_id", "query")

@@ -1,11 +1,16 @@
-"""Heavy-hitter splitting for joins whose big side has hot keys.
+"""Hot-key salting for joins whose big side has keys holding many rows.
 
-A key that holds a large share of rows makes one join task as big as that
+A key holding a large share of rows makes one join task as big as that
 share.  ``hot_keys`` finds the keys above ``share`` of all rows with one
-partial aggregation; there are at most ``1 / share`` of them, so the list
-is bounded and safe to broadcast.  ``split_join`` joins the hot rows to a
-broadcast of the matching (few) dimension rows and the rest with an
-ordinary shuffle join, and unions the two: every row is kept.
+partial aggregation; there are at most ``1 / share`` of them, so the list is
+bounded.  ``split_join`` then gives each row of a hot key a deterministic
+salt (a hash of the row, so a retried task salts it the same way), copies
+the hot keys' dimension rows once per salt, and joins on (key, salt): one
+shuffle join in which each hot key is spread over ``salts`` tasks.  Cold
+keys keep salt 0 and are not copied.  Every row is kept.
+
+The big side is read twice (the key count and the join); pass a
+checkpointed DataFrame when it is expensive to compute.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+SALTS = 64
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
@@ -27,16 +33,20 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-               share: float = HOT_SHARE) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
+               share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
-    ``small`` must hold at most one row per key for the hot part to stay
-    bounded (true for dimension tables keyed by ``key``).
+    ``small`` must hold at most one row per key (a dimension keyed by
+    ``key``), so copying its hot rows costs at most hot keys x salts rows.
     """
     hot = hot_keys(big.select(key), key, share)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_rows = big.where(~is_hot).join(small.where(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    salted = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = (small.withColumn("_salt", F.explode(copies))
+              .withColumn("_salt", F.col("_salt").cast("bigint")))
+    salted = salted.withColumn("_salt", F.col("_salt").cast("bigint"))
+    return salted.join(spread, [key, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""A hot key holding a third of the rows: results stay whole, the key is split off."""
+"""A hot key holding a third of the rows: results stay whole, the key is salted."""
 
 import datetime as dt
 
@@ -46,7 +46,7 @@ def test_hot_author_join_is_split_and_exact(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    # The hot author goes through a broadcast join, the rest through a shuffle join.
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    # The hot author's rows are salted over several join keys.
+    assert "_salt" in plan
     assert counts["promo"] == n // 3
     assert sum(counts.values()) == n
