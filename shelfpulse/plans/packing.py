@@ -22,7 +22,7 @@ def query_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.query_unpack(common.tables(spark, base_dir).count_replies)
 
 
-def _pack_counts(t, catalog: DataFrame, matches: DataFrame) -> DataFrame:
+def _pack_counts(catalog: DataFrame, matches: DataFrame) -> DataFrame:
     packs = cut_lineage(packing.query_pack(catalog))
     return packing.pack_counts(packs, matches)
 
@@ -31,7 +31,7 @@ def pack_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct mentioning posts per packed request."""
     t = common.tables(spark, base_dir)
     catalog = cut_lineage(common.book_catalog(t))
-    return _pack_counts(t, catalog, common.all_mentions(t, catalog))
+    return _pack_counts(catalog, common.all_mentions(t, catalog))
 
 
 def pack_prune(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def top_books_via_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     t = common.tables(spark, base_dir)
     catalog = cut_lineage(common.book_catalog(t))
     week = cut_lineage(common.week_mentions(t, catalog))
-    pruned = packing.pack_prune(_pack_counts(t, catalog, week), top_n=config.TOP_PACKS)
+    pruned = packing.pack_prune(_pack_counts(catalog, week), top_n=config.TOP_PACKS)
     singles = pruned.select(text.query_of_url("request_url").alias("query")).distinct()
     totals = (week.join(F.broadcast(singles), "query", "left_semi")
               .transform(mentions.weekly_mentions_posts))
