@@ -31,3 +31,14 @@ def test_shuffle_matcher_equals_broadcast_matcher(spark, tables_dir):
     a = sorted(map(tuple, matching.mention_match(t.posts, catalog).collect()))
     b = sorted(map(tuple, matching.mention_match(t.posts, catalog, broadcast_books=0).collect()))
     assert a == b and len(a) > 0
+
+
+def test_last_refresh_round_equals_live_leaderboard(spark, tables_dir):
+    from pyspark.sql import functions as F
+    from shelfpulse.plans import live
+    rounds = live.leaderboard_refresh_rounds(spark, tables_dir)
+    last = rounds.agg(F.max("round")).first()[0]
+    final = rounds.where(F.col("round") == last).select(
+        "rank", "shortened_title", "author", "year", "mentions", "query")
+    board = live.live_leaderboard(spark, tables_dir)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, board.collect()))
