@@ -6,7 +6,8 @@ partial aggregation; there are at most ``1 / share`` of them, so the list is
 bounded.  ``split_join`` then gives each row of a hot key a deterministic
 salt (a hash of the row, so a retried task salts it the same way), copies
 the hot keys' dimension rows once per salt, and joins on (key, salt): one
-shuffle join in which each hot key is spread over ``salts`` tasks.  Cold
+shuffle join in which each hot key is spread over ``salts`` tasks (by
+default the cluster's parallelism, at least 64).  Cold
 keys keep salt 0 and are not copied.  Every row is kept.
 
 The big side is read twice (the key count and the join); pass a
@@ -19,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
-SALTS = 64
+MIN_SALTS = 64
+
+
+def default_salts(df: DataFrame) -> int:
+    """As many salts as the cluster runs tasks at once, and at least 64."""
+    try:
+        return max(MIN_SALTS, df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        return MIN_SALTS
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
@@ -33,15 +42,18 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-               share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+               share: float = HOT_SHARE, salts: int | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
     ``small`` must hold at most one row per key (a dimension keyed by
     ``key``), so copying its hot rows costs at most hot keys x salts rows.
+    ``salts`` defaults to the cluster's parallelism (at least 64), so a hot
+    key's rows spread over every core.
     """
     hot = hot_keys(big.select(key), key, share)
     if not hot:
         return big.join(small, key, how)
+    salts = salts or default_salts(big)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     salted = big.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
