@@ -13,6 +13,7 @@ Beside it stands a smoothed word-frequency score, the baseline to beat.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,25 +22,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from shelfpulse.llm.common import save
 
 #: Longest n-gram in bytes.  All n-grams are counted in this many hashed slots.
-ORDER, SLOTS = 7, 1 << 22
+ORDER, SLOTS, BLOCKS = 7, 1 << 22, 64
 #: Contexts seen up to 1, 3, 7, ... times; the last bucket takes the rest.
 BUCKETS = 24
 ITERATIONS = 12
 #: Every so many training documents, one is held out while weights are learned.
-HELD_OUT = 10
+HELD_OUT = 40
 #: The most frequent words, whose counts go to every task.  Others are joined.
 COMMON_WORDS = 1 << 17
 #: Texts handled at once, in bytes.
-CHUNK = 4_000_000
-
-WORDS, KEPT, DELETED, GRAMS = range(4)  # kinds of counts
+CHUNK = 2_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -81,13 +81,13 @@ def counted(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return use
 
 
-def estimates(slots: Iterator[np.ndarray], counts: np.ndarray, total: float):
+def estimates(slots: Iterator[np.ndarray], counts: np.ndarray):
     """Per order: the estimate of each byte and its context's bucket (-1: never seen)."""
     context = None
     for found in slots:
         n = counts.take(found)
         if context is None:
-            seen = np.full(len(n), total)
+            seen = np.full(len(n), total(counts))
         else:
             seen = np.empty_like(n)
             seen[0], seen[1:] = 0, context[:-1]
@@ -106,46 +106,75 @@ def mixed(parts, weights: np.ndarray) -> np.ndarray:
     return p
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, held) to (kind, key, n): one task's word, slot and long n-gram counts."""
-    def table(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)),
-             pa.array(n.astype(np.int64))], ["kind", "key", "n"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to (key, n): their words and ends."""
+    seen: Counter[bytes] = Counter()
 
-    def seen_words() -> pa.RecordBatch:
-        keys = np.fromiter(map(word_key, seen), np.int64, len(seen))
-        return table(WORDS, keys, np.fromiter(seen.values(), np.int64, len(seen)))
+    def counts() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(map(word_key, seen), pa.int64()), pa.array(seen.values(), pa.int64())], ["key", "n"])
 
-    seen: Counter[bytes] = Counter()
-    slots = {False: np.zeros(SLOTS, np.int32), True: np.zeros(SLOTS, np.int32)}
     for batch in batches:
-        for texts, rows in chunks(batch):
-            held = rows.column(1).to_pylist()
+        for texts, _ in chunks(batch):
             for text in texts:
                 seen.update(text)
             seen[b""] += len(texts)
-            if len(seen) > 1_000_000:
-                yield seen_words()
+            if len(seen) > 300_000:
+                yield counts()
                 seen.clear()
-            for part in (False, True):
-                own = [t for t, h in zip(texts, held) if h == part]
-                if not own:
-                    continue
-                data, starts = spelled(own)
-                use = counted(data, starts)
-                for found in gram_slots(data):
-                    slots[part] += np.bincount(found[use], minlength=SLOTS).astype(np.int32)
-                if part:
-                    use[starts + ORDER - 1] = False
-                    key = np.zeros(len(data), np.int64)
-                    for lag in range(ORDER):
-                        key[lag:] |= data[:len(data) - lag].astype(np.int64) << 8 * lag
-                    yield table(GRAMS, *np.unique(key[use], return_counts=True))
-    yield seen_words()
-    for part, kind in ((False, KEPT), (True, DELETED)):
-        used = np.flatnonzero(slots[part])
-        yield table(kind, used, slots[part][used])
+    yield counts()
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to (block, counts): the n-grams in each slot, in compressed blocks of slots."""
+    slots = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for texts, _ in chunks(batch):
+            data, starts = spelled(texts)
+            use = counted(data, starts)
+            for found in gram_slots(data):
+                slots += np.bincount(found[use], minlength=SLOTS)
+    blocks = [zlib.compress(part.tobytes(), 1) for part in slots.reshape(BLOCKS, -1)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())],
+                                     ["block", "counts"])
+
+
+def _add_slots(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.int64) for x in rows["counts"])
+    return pa.table({"block": rows["block"][:1], "counts": [zlib.compress(total.tobytes(), 1)]})
+
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How often the n-grams of all orders fall into each slot, over all texts."""
+    schema = "block int, counts binary"
+    out = np.zeros((BLOCKS, SLOTS // BLOCKS), np.float32)
+    for row in (texts.mapInArrow(_count_slots, schema).groupBy("block").applyInArrow(_add_slots, schema)
+                .toArrow().to_pylist()):
+        out[row["block"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
+    return out.ravel()
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to (key, n): each byte with the ``ORDER - 1`` before it, packed into a number."""
+    for batch in batches:
+        for texts, _ in chunks(batch):
+            data, starts = spelled(texts)
+            use = counted(data, starts)
+            use[starts + ORDER - 1] = False
+            key = np.zeros(len(data), np.int64)
+            for lag in range(ORDER):
+                key[lag:] |= data[:len(data) - lag].astype(np.int64) << 8 * lag
+            keys, n = np.unique(key[use], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+
+def share(spark: SparkSession, slots: np.ndarray) -> Broadcast:
+    """Send the slots' counts to every executor, once."""
+    return spark.sparkContext.broadcast(zlib.compress(slots.tobytes(), 1))
+
+
+def received(shared: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(shared.value), np.float32)
 
 
 def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[list[bytes]], pa.RecordBatch]]:
@@ -167,20 +196,25 @@ class Model:
     common: tuple[np.ndarray, np.ndarray]
     tokens: int
     types: int
-    slots: np.ndarray
+    slots: Broadcast
     weights: np.ndarray
-    whole: float = 0.5  # the weight of a word's own frequency
+    whole: float  # the weight of a word's own frequency
+
+
+def total(slots: np.ndarray) -> float:
+    """All bytes counted, from the slots of single bytes."""
+    return float(slots[next(gram_slots(np.arange(256, dtype=np.uint8)))].sum())
 
 
-def _expect(counts: np.ndarray, total: float, weights: np.ndarray):
+def _expect(shared: Broadcast, weights: np.ndarray):
     """Expectation step over (key, n): how often each order is reached and used, by bucket."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, ORDER, BUCKETS + 1))
+        sums, counts = np.zeros((2, ORDER, BUCKETS + 1)), received(shared)
         for batch in batches:
             keys, n = (batch.column(k).to_numpy() for k in (0, 1))
             data = np.stack([keys >> 8 * lag & 255 for lag in reversed(range(ORDER))], axis=1)
             slots = gram_slots(data.astype(np.uint8).ravel())
-            parts = [(e[ORDER - 1::ORDER], b[ORDER - 1::ORDER]) for e, b in estimates(slots, counts, total)]
+            parts = [(e[ORDER - 1::ORDER], b[ORDER - 1::ORDER]) for e, b in estimates(slots, counts)]
             levels = [mixed(parts[:k + 1], weights) for k in range(ORDER)]
             reached = n.astype(np.float64)
             for k in reversed(range(ORDER)):
@@ -198,52 +232,49 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts of ``docs``; null and empty ones count as an end each.
 
     Word and n-gram counts cover every text.  Repeated rows count repeatedly.
+    Weights are learned on the texts whose hash falls in one of ``HELD_OUT``
+    parts, from the counts of the others, so copies never stand on both sides.
     Without any text, every score is that of uniform bytes.
     """
-    held = F.pmod(F.xxhash64(F.col(text)), F.lit(HELD_OUT)) == 0
-    counts = save(docs.select(F.col(text), held).mapInArrow(_count, "kind int, key long, n long")
-                  .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    known = counts.where(F.col("kind") == WORDS).select("key", "n")
+    spark = docs.sparkSession
+    texts = docs.select(F.col(text).alias("text"))
+    held = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    known = save(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, types = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = known.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
 
-    slots = {}
-    for kind in (KEPT, DELETED):
-        rows = counts.where(F.col("kind") == kind).select("key", "n").toArrow()
-        slots[kind] = np.zeros(SLOTS, np.float32)
-        slots[kind][rows["key"].to_numpy()] = rows["n"].to_numpy()
-    single = next(gram_slots(np.arange(256, dtype=np.uint8)))
-    grams = counts.where(F.col("kind") == GRAMS).select("key", "n")
+    kept = slot_counts(texts.where(~held))
+    shared = share(spark, kept)
+    grams = save(texts.where(held).mapInArrow(_count_grams, "key long, n long")
+                 .groupBy("key").agg(F.sum("n").alias("n")), "grams")
     weights = np.full((ORDER, BUCKETS + 1), 0.5)
     weights[:, -1] = 0
     for _ in range(ITERATIONS):
-        step = _expect(slots[KEPT], float(slots[KEPT][single].sum()), weights)
-        sums = (grams.mapInArrow(step, "cell long, reached double, used double")
-                .groupBy("cell").agg(F.sum("reached"), F.sum("used")).toPandas().to_numpy())
+        sums = (grams.mapInArrow(_expect(shared, weights), "cell long, reached double, used double")
+                .groupBy("cell").agg(F.sum("reached"), F.sum("used")).collect())
         for cell, reached, used in sums:
-            order, bucket = divmod(int(cell), BUCKETS + 1)
+            order, bucket = divmod(cell, BUCKETS + 1)
             if bucket < BUCKETS and reached > 0:  # the bottom keeps every byte possible
                 weights[order, bucket] = min(used / reached, 0.9999)
-    model = Model(known, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, types,
-                  slots[KEPT] + slots[DELETED], weights)
 
-    words = (docs.where(held).select(F.col(text)).mapInArrow(_spell(slots[KEPT], weights), "key long, n long, p double")
+    words = (texts.where(held).mapInArrow(_spell(shared, weights), "key long, n long, p double")
              .groupBy("key").agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
     tested = save(words.join(known.withColumnRenamed("n", "all"), "key").select(
         "n", (F.col("all") - F.col("n")).alias("kept"), (F.col("p") / F.col("n")).alias("spell")), "tested")
     deleted = tested.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    whole = 0.5
     for _ in range(ITERATIONS if 0 < deleted < tokens else 0):
-        own = F.col("kept") * (model.whole / (tokens - deleted))
-        used = F.sum(F.col("n") * own / (own + F.col("spell") * (1 - model.whole)))
-        model.whole = min(tested.agg(used).first()[0] / deleted, 0.9999)
-    return model
+        own = F.col("kept") * (whole / (tokens - deleted))
+        used = F.sum(F.col("n") * own / (own + F.col("spell") * (1 - whole)))
+        whole = min(tested.agg(used).first()[0] / deleted, 0.9999)
+    return Model(known, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, types,
+                 share(spark, kept + slot_counts(texts.where(held))), weights, whole)
 
 
 def spelling(texts: list[list[bytes]], slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Log10 probability of spelling each token, the ends of the texts included."""
     data, starts = spelled(texts)
-    single = slots[next(gram_slots(np.arange(256, dtype=np.uint8)))]
-    p = np.log10(mixed(estimates(gram_slots(data), slots, float(single.sum())), weights))
+    p = np.log10(mixed(estimates(gram_slots(data), slots), weights))
     for k in range(ORDER):
         p[starts + k] = 0
     space = data == 32
@@ -253,9 +284,10 @@ def spelling(texts: list[list[bytes]], slots: np.ndarray, weights: np.ndarray) -
     return np.add.reduceat(p, np.concatenate([[0], ends[:-1] + 1]))
 
 
-def _spell(slots: np.ndarray, weights: np.ndarray):
+def _spell(shared: Broadcast, weights: np.ndarray):
     """Held-out texts to (key, n, p): their words, and the summed probability of the spellings."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = received(shared)
         for batch in batches:
             for texts, _ in chunks(batch):
                 p = 10 ** spelling(texts, slots, weights)
@@ -269,14 +301,14 @@ def _spell(slots: np.ndarray, weights: np.ndarray):
 
 def _score(model: Model):
     keys, counts = model.common
-    slots, weights, tokens, types, whole = model.slots, model.weights, model.tokens, model.types, model.whole
+    shared, weights, tokens, types, whole = model.slots, model.weights, model.tokens, model.types, model.whole
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = dict(zip(keys.tolist(), counts.tolist()))
+        slots, common = received(shared), dict(zip(keys.tolist(), counts.tolist()))
         known: dict[bytes, int] = {}
         for batch in batches:
             for texts, rows in chunks(batch):
-                if len(known) > 1_000_000:
+                if len(known) > 300_000:
                     known.clear()
                 spell = spelling(texts, slots, weights)
                 flat = [w for text in texts for w in (*text, b"")]
