@@ -14,8 +14,8 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.common import save
@@ -26,6 +26,8 @@ BANDS, BAND_SIZE = 42, 6
 SLOTS = 1 << 20
 #: Rounds that link documents through one centre each before all open pairs are compared.
 CENTRE_ROUNDS = 4
+#: The comparison of all open pairs may begin earlier if it takes this many a bucket member.
+EACH = 8
 
 
 @functools.lru_cache(maxsize=1)
@@ -57,7 +59,7 @@ def shingles(text: str | None, width: int, known: dict[bytes, int]) -> np.ndarra
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(known) > 1_000_000:
+    if len(known) > 200_000:
         known.clear()
     for word in words:
         if word not in known:
@@ -89,28 +91,34 @@ def _set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def _features(width: int):
-    """Per text: number of shingles, id of the set (null if empty) and band keys."""
-    @F.pandas_udf("n_shingles long, node long, bands array<long>")
-    def features(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        for texts in parts:
-            rows = []
-            for text in texts:
-                found = shingles(text, width, known)
-                rows.append((len(found), _set_id(found), bands(found)) if len(found) else (0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "bands"])
-            yield out.astype({"n_shingles": "int64", "node": "Int64"})
-    return features
+def _found(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Some hundred rows at a time, with the shingles of their last column."""
+    known: dict[bytes, int] = {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            rows = batch.slice(at, 500)
+            yield rows, [shingles(text, width, known) for text in rows.column(rows.num_columns - 1).to_pylist()]
+
+
+def _signatures(width: int):
+    """(id, text) to the id, the number of shingles, the id of their set and the band keys."""
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in _found(batches, width):
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array([len(x) for x in found], pa.int64()),
+                 pa.array([_set_id(x) if len(x) else None for x in found], pa.int64()),
+                 pa.array([bands(x) if len(x) else None for x in found], pa.list_(pa.int64()))],
+                ["id", "n_shingles", "node", "bands"])
+    return signatures
 
 
 def _sets(width: int):
-    @F.pandas_udf("node long, hashes array<long>")
-    def sets(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        for texts in parts:
-            found = [shingles(text, width, known) for text in texts]
-            yield pd.DataFrame({"node": [_set_id(x) for x in found], "hashes": [x.view(np.int64) for x in found]})
+    """(text) to the id of its set and the set."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _found(batches, width):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_set_id(x) for x in found], pa.int64()),
+                 pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "hashes"])
     return sets
 
 
@@ -168,24 +176,29 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     a centre instead of with each other, and only pairs that are still in
     different components after a few centres are compared one by one.
     """
-    marked = save(docs.select(F.col(id).alias("id"), _features(width)(F.col(text)).alias("f"))
-                  .select("id", "f.*"), "signatures")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    marked = save(texts.mapInArrow(_signatures(width), f"id {kind}, n_shingles long, node long, bands array<long>"),
+                  "signatures")
     members = marked.where("node is not null").select(F.explode("bands").alias("bucket"), "node")
     shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket"))
     members = save(members.join(save(shared, "shared"), "bucket").distinct(), "members")
     nodes = save(members.select("node").distinct().select("node", F.col("node").alias("component")), "nodes")
     wanted = (marked.join(nodes.select("node"), "node").groupBy("node").agg(F.min("id").alias("id")))
-    sources = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(
-        save(wanted.select("id").distinct(), "sources"), "id", "left_semi")
-    sets = save(sources.select(_sets(width)(F.col("text")).alias("s")).select("s.*")
+    sources = texts.join(save(wanted.select("id").distinct(), "sources"), "id", "left_semi").select("text")
+    sets = save(sources.mapInArrow(_sets(width), "node long, hashes array<long>")
                 .join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     for turn in range(CENTRE_ROUNDS + 1):
         rows = _open_members(members, nodes)
-        if rows.isEmpty():
+        work, size = (rows.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.count_if(F.expr("component <> main")).alias("others"))
+            .agg(F.sum(F.col("n") * F.col("others")), F.sum("n")).first())
+        if not size:
             break
-        if turn < CENTRE_ROUNDS:
+        last = turn == CENTRE_ROUNDS or work <= EACH * size
+        if not last:
             order = F.struct(F.xxhash64(F.lit(turn), "node").alias("hash"), "node", "component")
             centres = save(rows.groupBy("bucket").agg(F.min(order).alias("centre")), "centres")
             # Of the centres a node meets, it is compared with the one it meets in most buckets.
@@ -202,6 +215,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
         links = (found.join(label, "a").join(label.toDF("b", "_b"), "b")
                  .select(F.col("_a").alias("a"), F.col("_b").alias("b")))
         nodes = components(nodes, links)
+        if last:
+            break
 
     labelled = marked.join(nodes, "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("component"))
