@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.common import save
@@ -25,9 +25,12 @@ from shelfpulse.llm.common import save
 BANDS, BAND_SIZE = 42, 6
 SLOTS = 1 << 20
 #: Rounds that link documents through one centre each before all open pairs are compared.
-CENTRE_ROUNDS = 4
+CENTRE_ROUNDS = 6
 #: The comparison of all open pairs may begin earlier if it takes this many a bucket member.
-EACH = 8
+EACH = 2
+#: A sketch has one bit per coordinate.  At a similarity of 0.8, 231 of 256 bits agree on average
+#: and fewer than 200 once in ten million pairs, so only pairs from there on are compared in full.
+SKETCH, ALIKE = ["s0", "s1", "s2", "s3"], 200
 
 
 @functools.lru_cache(maxsize=1)
@@ -72,20 +75,30 @@ def shingles(text: str | None, width: int, known: dict[bytes, int]) -> np.ndarra
     return np.unique(out)
 
 
-def bands(hashes: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of the signature."""
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The least rank for every coordinate."""
     slots = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
     least = None
     for at in range(0, len(slots), 4096):
         part = _ranks()[slots[at:at + 4096]].min(axis=0)
         least = part if least is None else np.minimum(least, part)
-    rows = least.astype(np.uint64).reshape(BANDS, BAND_SIZE)
+    return least
+
+
+def bands(signature: np.ndarray) -> np.ndarray:
+    """One 64-bit key per band of the signature."""
+    rows = signature.astype(np.uint64).reshape(BANDS, BAND_SIZE)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_SIZE):
         keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
     return keys.view(np.int64)
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """The lowest bits of all coordinates, as four 64-bit numbers."""
+    return np.packbits(np.resize(signature & 1, 256).astype(bool)).view(np.int64)
+
+
 def _set_id(hashes: np.ndarray) -> int:
     import xxhash
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
@@ -104,11 +117,14 @@ def _signatures(width: int):
     """(id, text) to the id, the number of shingles, the id of their set and the band keys."""
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _found(batches, width):
+            signed = [signature(x) if len(x) else None for x in found]
+            sketches = np.array([np.zeros(4, np.int64) if x is None else sketch(x) for x in signed])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array([len(x) for x in found], pa.int64()),
                  pa.array([_set_id(x) if len(x) else None for x in found], pa.int64()),
-                 pa.array([bands(x) if len(x) else None for x in found], pa.list_(pa.int64()))],
-                ["id", "n_shingles", "node", "bands"])
+                 pa.array([None if x is None else bands(x) for x in signed], pa.list_(pa.int64())),
+                 *map(pa.array, np.ascontiguousarray(sketches.T))],
+                ["id", "n_shingles", "node", "bands", *SKETCH])
     return signatures
 
 
@@ -122,6 +138,11 @@ def _sets(width: int):
     return sets
 
 
+def agreement(*pairs: tuple[Column, Column]) -> Column:
+    """How many bits of two sketches agree."""
+    return F.lit(64 * len(pairs)) - sum(F.bit_count(a.bitwiseXOR(b)) for a, b in pairs)
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("hashes").alias("_a"))
@@ -132,7 +153,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Label each of ``nodes`` (node, component) with the least label it is linked to.
+    """Label each of ``nodes`` (node, component, ...) with the least label it is linked to.
 
     ``links`` (a, b) join components by label.  In each round a component takes
     the least label among its neighbours, and the links are then drawn between
@@ -144,7 +165,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if parent.isEmpty():
             return nodes
         nodes = save(nodes.join(parent.withColumnRenamed("a", "component"), "component", "left")
-                     .select("node", F.coalesce("b", "component").alias("component")), "components")
+                     .withColumn("component", F.coalesce("b", "component")).drop("b"), "components")
         for end in ("a", "b"):
             up = parent.select(F.col("a").alias(end), F.col("b").alias("_up"))
             links = links.join(up, end, "left").withColumn(end, F.coalesce("_up", end)).drop("_up")
@@ -178,17 +199,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    marked = save(texts.mapInArrow(_signatures(width), f"id {kind}, n_shingles long, node long, bands array<long>"),
-                  "signatures")
+    marked = save(texts.mapInArrow(_signatures(width), f"id {kind}, n_shingles long, node long, bands array<long>, "
+                                       + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
     members = marked.where("node is not null").select(F.explode("bands").alias("bucket"), "node")
     shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket"))
     members = save(members.join(save(shared, "shared"), "bucket").distinct(), "members")
-    nodes = save(members.select("node").distinct().select("node", F.col("node").alias("component")), "nodes")
-    wanted = (marked.join(nodes.select("node"), "node").groupBy("node").agg(F.min("id").alias("id")))
-    sources = texts.join(save(wanted.select("id").distinct(), "sources"), "id", "left_semi").select("text")
+    nodes = save(marked.join(members.select("node").distinct(), "node").groupBy("node").agg(
+        F.first("node").alias("component"), F.min("id").alias("id"), *[F.first(c).alias(c) for c in SKETCH]), "nodes")
+    sources = texts.join(save(nodes.select("id").distinct(), "sources"), "id", "left_semi").select("text")
     sets = save(sources.mapInArrow(_sets(width), "node long, hashes array<long>")
                 .join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    nodes = nodes.drop("id")
 
     for turn in range(CENTRE_ROUNDS + 1):
         rows = _open_members(members, nodes)
@@ -199,16 +221,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
             break
         last = turn == CENTRE_ROUNDS or work <= EACH * size
         if not last:
-            order = F.struct(F.xxhash64(F.lit(turn), "node").alias("hash"), "node", "component")
+            order = F.struct(F.xxhash64(F.lit(turn), "bucket", "node").alias("hash"), "node", "component", *SKETCH)
             centres = save(rows.groupBy("bucket").agg(F.min(order).alias("centre")), "centres")
-            # Of the centres a node meets, it is compared with the one it meets in most buckets.
-            pairs = (rows.join(centres, "bucket").where("component <> centre.component")
-                     .groupBy("node", "centre.node").agg(F.count("*").alias("n"))
-                     .toDF("a", "b", "n").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
+            # Of the centres a node meets, it is compared with the one most like it.
+            alike = agreement(*[(F.col(c), F.col(f"centre.{c}")) for c in SKETCH])
+            pairs = (rows.join(centres, "bucket").where("component <> centre.component").where(alike >= ALIKE)
+                     .groupBy(F.col("node").alias("a"))
+                     .agg(F.max(F.struct(alike.alias("alike"), F.col("centre.node").alias("b"))).alias("best"))
                      .select("a", "best.b"))
         else:
-            other = rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("_b"))
-            pairs = (rows.where("component <> main").join(other, "bucket").where("component <> _b")
+            other = rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("_b"),
+                                *[F.col(c).alias(f"_{c}") for c in SKETCH])
+            alike = agreement(*[(F.col(c), F.col(f"_{c}")) for c in SKETCH])
+            pairs = (rows.where("component <> main").join(other, "bucket")
+                     .where(F.expr("component <> _b") & (alike >= ALIKE))
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         found = save(linked(save(pairs, "pairs"), sets, percent), "similar")
         label = nodes.select(F.col("node").alias("a"), F.col("component").alias("_a"))
