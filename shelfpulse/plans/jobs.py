@@ -10,6 +10,7 @@ replaces its part and never duplicates it.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or new_work_dir(spark, name)).rstrip("/")
 
 
+def _table(name: str, out: str) -> str:
+    """A valid table name that stays the same for an output folder."""
+    return f"{name}_{zlib.crc32(out.encode()):08x}"
+
+
 def _quarantine(checked: DataFrame, raw: DataFrame, path: str) -> None:
     bad = checked.where(F.col("outcome") != "ok").join(raw.select("reply_id", "body"), "reply_id")
     bad.write.mode("overwrite").parquet(path)
@@ -48,7 +54,7 @@ def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     Mines the ISBNs of the newest crawl (product table, gzip JSON lines),
     writes metadata request batches, appends the enriched books to the
     metadata history under ``run_id``, rebuilds and publishes the keyword
-    catalog (latest and history), and writes packed count requests.  With
+    catalog (latest and history) from all runs stored in ``out_dir``, and writes packed count requests.  With
     no ISBNs or no replies the catalog still comes from the stored history.
     """
     t = common.tables(spark, base_dir)
@@ -56,7 +62,7 @@ def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     crawl_id = crawl_id or crawl.latest_crawl_id(t.crawl_index)
     products = files.parquet_ctas(
         crawl.product_url_filter(crawl.crawl_index_scan(t.crawl_index, crawl_id)),
-        "product_pages_" + out.rsplit("-", 1)[-1], f"{out}/product_pages")
+        _table("product_pages", out), f"{out}/product_pages")
     files.json_gzip_export(crawl.isbn_extract(products).select(F.col("isbn").alias("ISBN")),
                            f"{out}/isbns")
     mined = cut_lineage(files.json_gzip_scan(spark, f"{out}/isbns", "ISBN string")
@@ -64,8 +70,7 @@ def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     crawl.isbn_batches(mined).write.mode("overwrite").parquet(f"{out}/isbn_batches")
     fresh = crawl.isbn_enrich(common.new_metadata(t), mined)
     files.append_run(fresh.select(*META_COLUMNS[:-1]), f"{out}/metadata_history", run_id)
-    history = (spark.read.schema(schemas.BOOK_META).parquet(f"{out}/metadata_history")
-               .where(F.col("run_id") == run_id))
+    history = spark.read.schema(schemas.BOOK_META).parquet(f"{out}/metadata_history")
     catalog = cut_lineage(cat.build_catalog(cat.snapshot_union(t.book_meta, history)))
     files.publish_snapshot(catalog, f"{out}/catalog", run_id, fmt="parquet")
     packing.query_pack(catalog).write.mode("overwrite").parquet(f"{out}/count_requests")
@@ -114,21 +119,29 @@ def count_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     cursors = live.latest_bucket_per_query(stored.withColumn("reply_id", F.lit(None).cast("bigint")))
     cursors.write.mode("overwrite").parquet(f"{out}/cursors")
     files.csv_export(spark.read.parquet(f"{out}/cursors"), f"{out}/cursors_csv",
-                     "count_cursors_" + out.rsplit("-", 1)[-1], schemas.CURSORS_CSV)
+                     _table("count_cursors", out), schemas.CURSORS_CSV)
     return stored
 
 
 def ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                run_id: str = config.RUN_ID, as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    """Weekly ranking job: validate replies, export cursors, publish the top 100."""
+                run_id: str = config.RUN_ID, as_of: dt.datetime = config.AS_OF,
+                catalog_out: str | None = None) -> DataFrame:
+    """Weekly ranking job: validate replies, export cursors, publish the top 100.
+
+    ``catalog_out`` is the output folder of ``catalog_job``, whose published
+    catalog is then used; without it the catalog is built from the tables.
+    """
     t = common.tables(spark, base_dir)
     out = _out(spark, out_dir, "ranking-job")
     _quarantine(replies.count_reply_validation(t.count_replies), t.count_replies,
                 f"{out}/quarantine")
     latest = live.latest_bucket_per_query(replies.count_reply_flatten(t.count_replies))
-    files.csv_export(latest, f"{out}/cursors_csv", "cursors_" + out.rsplit("-", 1)[-1],
+    files.csv_export(latest, f"{out}/cursors_csv", _table("cursors", out),
                      schemas.CURSORS_CSV)
-    catalog = cut_lineage(job_catalog(t))
+    if catalog_out:
+        catalog = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_out.rstrip('/')}/catalog/latest")
+    else:
+        catalog = cut_lineage(job_catalog(t))
     top = ranking.rank_top_books(ranking.weekly_mentions(t.count_replies, as_of), catalog,
                                  t.earliest_editions)
     files.publish_snapshot(top, f"{out}/top_books", run_id)

@@ -42,16 +42,24 @@ def pack_prune(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_books_via_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The week's top 100 found by group testing over packed requests.
 
-    Packs are counted over the week's posts; empty packs are dropped; the
-    busiest packs are expanded to single books, which are counted alone and
-    ranked by the weekly chain.  With enough packs expanded this equals the
-    direct count; with fewer it trades exactness for fewer requests.
+    Packs are counted over the week's posts, and only the busiest are expanded
+    to single books, which are counted alone and ranked by the weekly chain.
+    A book is never mentioned more often than its pack, so the ranking is exact
+    once every pack that reaches the last ranked book's count is expanded.
     """
     t = common.tables(spark, base_dir)
     catalog = cut_lineage(common.book_catalog(t))
     week = cut_lineage(common.week_mentions(t, catalog))
-    pruned = packing.pack_prune(_pack_counts(catalog, week), top_n=config.TOP_PACKS)
-    singles = pruned.select(text.query_of_url("request_url").alias("query")).distinct()
-    totals = (week.join(F.broadcast(singles), "query", "left_semi")
-              .transform(mentions.weekly_mentions_posts))
-    return ranking.rank_top_books(totals, catalog, t.earliest_editions)
+    counts = cut_lineage(_pack_counts(catalog, week).where("n_posts > 0"))
+    busiest = counts.orderBy(F.desc("n_posts")).limit(config.TOP_PACKS)
+    floor = busiest.agg(F.coalesce(F.min("n_posts"), F.lit(1))).first()[0]
+    while True:
+        expanded = packing.query_unpack(counts.where(F.col("n_posts") >= floor).select("request_url"))
+        singles = expanded.select(text.query_of_url("request_url").alias("query")).distinct()
+        totals = week.join(singles, "query", "left_semi").transform(mentions.weekly_mentions_posts)
+        top = cut_lineage(ranking.rank_top_books(totals, catalog, t.earliest_editions))
+        books, last = top.agg(F.count("*"), F.min("mentions")).first()
+        needed = last if books >= config.TOP_K else 1
+        if floor <= needed:
+            return top
+        floor = needed

@@ -10,12 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfpulse import schemas
 
 BOOK_COLUMNS = ["isbn", "title", "authors", "publisher", "pages",
                 "date_published", "image", "binding"]
 LINE_BREAK = r"\r?\n"
+#: Book fields with authors left open, so that only arrays of strings are taken.
+OPEN_BODY = T.StructType([T.StructField("data", T.ArrayType(T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name == "authors" else f.dataType)
+     for f in schemas.BOOK_FIELDS])))])
+
+
+def _json(value: Column) -> Column:
+    """The text as a variant; NULL unless it is exactly one JSON value.
+
+    The parser accepts text after a value, so the value is parsed as an array's
+    only element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def _authors(value: Column) -> Column:
+    """An array of strings, or NULL for anything else."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<string>"))
 
 
 # --- metadata replies -----------------------------------------------------
@@ -24,13 +46,15 @@ def metadata_flatten(meta_replies: DataFrame) -> DataFrame:
     """One row per book in the ``data`` array of each status-200 reply.
 
     ``pages`` is NULL unless the JSON value is an integer; ``authors`` is NULL
-    when missing or not an array (a plain string gives NULL).
+    when missing or not an array of strings.  A body that is not exactly one
+    JSON value gives no rows.
     """
-    parsed = F.from_json("body", schemas.META_REPLY_BODY)
+    parsed = F.from_json("body", OPEN_BODY)
     return (meta_replies
-            .where((F.col("status") == 200) & F.col("body").isNotNull())
+            .where((F.col("status") == 200) & _json(F.col("body")).isNotNull())
             .select("run_id", "reply_id", F.explode(parsed["data"]).alias("b"))
-            .select(*[F.col("b")[c].alias(c) for c in BOOK_COLUMNS],
+            .select(*[(_authors(F.col("b.authors")) if c == "authors" else F.col("b")[c]).alias(c)
+                      for c in BOOK_COLUMNS],
                     "run_id", "reply_id"))
 
 
@@ -41,16 +65,15 @@ def meta_reply_validation(meta_replies: DataFrame) -> DataFrame:
     authors are missing or not an array of strings.
     """
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
-    parsed = F.from_json(body, schemas.META_REPLY_BODY)
+    is_object = _json(body).isNotNull() & F.json_object_keys(body).isNotNull()
+    parsed = F.from_json(body, OPEN_BODY)
     outcome = (F.when(F.col("status") != 200, "http_error")
                .when(body.isNull() | ~is_object, "bad_json")
                .when(parsed["data"].isNull(), "no_data")
                .otherwise("ok"))
     ok = outcome == "ok"
     n_books = F.when(ok, F.size(parsed["data"])).otherwise(0)
-    # from_json leaves authors NULL when it is missing, null or not an array.
-    bad_authors = F.size(F.filter(parsed["data"], lambda b: b["authors"].isNull()))
+    bad_authors = F.size(F.filter(parsed["data"], lambda b: _authors(b["authors"]).isNull()))
     requested = F.regexp_extract("request_body", r"isbns=(.*)$", 1)
     n_requested = F.when(requested == "", 0).otherwise(
         F.size(F.split(requested, ",")))
@@ -65,7 +88,7 @@ def meta_reply_validation(meta_replies: DataFrame) -> DataFrame:
 # --- post-count replies ---------------------------------------------------
 
 def _reply_lines(body: Column) -> Column:
-    return F.filter(F.split(body, LINE_BREAK), lambda l: F.trim(l) != "")
+    return F.filter(F.split(body, LINE_BREAK), lambda l: l.rlike(r"\S"))
 
 
 def reply_buckets(count_replies: DataFrame) -> DataFrame:
@@ -73,7 +96,7 @@ def reply_buckets(count_replies: DataFrame) -> DataFrame:
 
     Lines that are blank, unparsable or without ``data`` contribute nothing.
     """
-    lines = _reply_lines(F.col("body"))
+    lines = F.filter(_reply_lines(F.col("body")), lambda l: _json(l).isNotNull())
     parsed = F.transform(lines, lambda l: F.from_json(l, schemas.COUNT_REPLY_LINE)["data"])
     buckets = F.flatten(F.filter(parsed, lambda d: d.isNotNull()))
     typed = F.transform(buckets, lambda b: F.struct(
@@ -96,7 +119,7 @@ def count_reply_validation(count_replies: DataFrame) -> DataFrame:
     """Classify each count reply: http_error, empty, bad_json, no_data or ok."""
     lines = _reply_lines(F.coalesce(F.col("body"), F.lit("")))
     parsed = F.transform(lines, lambda l: F.from_json(l, schemas.COUNT_REPLY_LINE)["data"])
-    bad_line = F.exists(lines, lambda l: F.get_json_object(l, "$").isNull())
+    bad_line = F.exists(lines, lambda l: _json(l).isNull())
     n_buckets = F.aggregate(parsed, F.lit(0).cast("bigint"),
                             lambda acc, d: acc + F.coalesce(F.size(d), F.lit(0)))
     has_data = F.exists(parsed, lambda d: d.isNotNull())
