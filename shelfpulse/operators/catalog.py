@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions import text
-from shelfpulse.session import spread
 
 META_COLUMNS = ["isbn", "title", "authors", "publisher", "pages",
                 "date_published", "image", "binding", "run_id"]
@@ -112,7 +111,7 @@ def build_catalog(meta: DataFrame, stop_words: list[str] | None = None) -> DataF
     complete_metadata_filter, min_distinct_tokens, doubled_phrase_filter,
     canonical_query_key, first_per_query, author_only_filter.
     """
-    return (spread(meta)
+    return (meta
             .transform(author_list_clean)
             .transform(short_title)
             .transform(lambda d: text_normalize(d, stop_words))

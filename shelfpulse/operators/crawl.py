@@ -63,6 +63,7 @@ def isbn_batches(isbns: DataFrame, batch_size: int = config.META_BATCH_SIZE,
     ISBNs are hashed into shards of about ``shard_rows``; within a shard they
     are numbered in order and cut every ``batch_size``.  A batch is then one
     bounded ``collect_list``.  ``batch_id`` is shard * 2^32 + batch number.
+    The ISBNs are read twice, so pass a stored or checkpointed DataFrame.
     """
     n = isbns.count()
     shards = max(1, -(-n // shard_rows))
@@ -81,7 +82,6 @@ def isbn_batches(isbns: DataFrame, batch_size: int = config.META_BATCH_SIZE,
 def isbn_enrich(books: DataFrame, isbns: DataFrame) -> DataFrame:
     """Keep metadata rows whose ISBN was mined (string equality).
 
-    An ISBN returned very often is split off and checked against a
-    broadcast of just the hot ISBNs.
+    The rows of an ISBN returned very often are salted over several tasks.
     """
     return skew.split_join(cut_lineage(books), isbns.select("isbn").distinct(), "isbn", "left_semi")

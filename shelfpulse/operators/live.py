@@ -51,7 +51,7 @@ def mention_deltas(cursors: DataFrame, posts: DataFrame, catalog: DataFrame) ->
     start = earliest_cursor(cursors)
     recent = posts if start is None else posts.where(F.col("created_at") >= F.lit(start))
     books = catalog.join(F.broadcast(cursors.select("query")), "query", "left_semi")
-    cand = matching.mention_candidates(recent, books, ["created_at"], broadcast_books=1 << 30)
+    cand = matching.mention_candidates(recent, books, ["created_at"])
     # Each (post, book) once, dated by its earliest matching delivery.
     firsts = cand.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))
     counted = (firsts.join(F.broadcast(cursors), "query")

@@ -9,14 +9,17 @@ verified against the post's full word set.  A candidate pair is produced
 once, from the book's single anchor, so no aggregation is needed to undo a
 fan-out and the same code serves batch and streaming.
 
-Two physical plans, picked by the anchor table's measured size:
-
-* broadcast (default up to ``broadcast_books`` books): the anchors go to
-  every task, posts never shuffle, and the verification reads the post's
-  word array from the same row, all inside one code-generated stage;
-* shuffle: posts' (id, word) pairs and anchors are hash-partitioned on the
-  word (AQE splits hot words), and candidates are verified by a second
-  equi-join on (post, word) plus a count per pair.
+Two physical plans, picked by the anchor table's measured bytes:
+
+* broadcast (up to ``broadcast_bytes``): the anchors go to every task, posts
+  never shuffle, and the verification reads the post's word array from the
+  same row, all inside one code-generated stage;
+* shuffle: posts' (id, word) pairs and anchors are partitioned on the word,
+  with the rows of hot words salted over several tasks, and candidates are
+  verified by a second equi-join on (post, word) plus a count per pair.
+
+Both give the same rows.  A stream has no counts to salt by, so beyond the
+limit its posts are joined to the anchors without a broadcast.
 """
 
 from __future__ import annotations
@@ -25,32 +28,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
+from shelfpulse.operators import skew
 from shelfpulse.session import cut_lineage, spread
 
-BROADCAST_BOOKS = 500_000
+#: Bytes of queries and words in the anchors that every task may hold.
+BROADCAST_BYTES = 128 << 20
 
 
 def book_anchors(catalog: DataFrame) -> DataFrame:
     """(anchor, query, book_words): each book's rarest catalog word.
 
     Ties go to the alphabetically smaller word.  Both shuffles here are over
-    the catalog, which is small next to the post feed.
+    the catalog, which is small next to the post feed; words that many books
+    share are salted.
     """
     books = catalog.select("query", F.array_distinct(text.query_words("query")).alias("book_words"))
     pairs = books.select("query", "book_words", F.explode("book_words").alias("word"))
-    freq = pairs.groupBy("word").agg(F.count("*").alias("df"))
+    counts = skew.key_counts(pairs, "word")
+    freq = counts.withColumnRenamed("n", "df")
     # The book's words ride along in the minimum, so no join back is needed.
     best = F.min(F.struct("df", "word", "book_words")).alias("b")
-    return (pairs.join(freq, "word").groupBy("query").agg(best)
+    return (skew.split_join(pairs, freq, "word", "inner", counts).groupBy("query").agg(best)
             .select(F.col("b.word").alias("anchor"), "query", F.col("b.book_words").alias("book_words")))
 
 
-def _candidates_broadcast(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
+def _candidates_in_place(posts: DataFrame, anchors: DataFrame, keep: list[str]) -> DataFrame:
     p = posts.select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"))
     # explode_outer: an inner explode makes the optimizer add a "non-empty
     # words" filter that would split every post's text a second time.
     exploded = p.select("*", F.explode_outer("pw").alias("anchor"))
-    joined = exploded.join(F.broadcast(anchors), "anchor")
+    joined = exploded.join(anchors, "anchor")
     ok = F.forall("book_words", lambda w: F.array_contains("pw", w))
     return joined.where(ok).select("post_id", "query", *keep)
 
@@ -60,13 +67,13 @@ def _candidates_shuffle(posts: DataFrame, anchors: DataFrame, keep: list[str]) -
     # share an id are verified on their own words, never on a mix.
     p = posts.select(F.col("id").alias("post_id"), F.xxhash64("text").alias("tkey"), *keep,
                      text.post_words("text").alias("pw"))
-    # Most post words occur in no book; drop them before the two shuffles.
+    words = (p.select("post_id", "tkey", F.explode_outer("pw").alias("word"))
+             .where(F.col("word").isNotNull()))
+    counts = skew.key_counts(words, "word")
+    # Most post words occur in no book.  Drop them once, and keep the rest for both joins.
     vocab = anchors.select(F.explode("book_words").alias("word")).distinct()
-    post_word = (p.select("post_id", "tkey", F.explode_outer("pw").alias("word"))
-                 .where(F.col("word").isNotNull())
-                 .join(vocab, "word", "left_semi"))
-    cand = (post_word.withColumnRenamed("word", "anchor")
-            .join(anchors, "anchor")
+    post_word = cut_lineage(skew.split_join(words, vocab, "word", "left_semi", counts))
+    cand = (skew.split_join(post_word, anchors.withColumnRenamed("anchor", "word"), "word", "inner", counts)
             .select("post_id", "tkey", "query", "book_words")
             .distinct())
     need = cand.select("post_id", "tkey", "query", F.size("book_words").alias("n"),
@@ -82,7 +89,7 @@ def _candidates_shuffle(posts: DataFrame, anchors: DataFrame, keep: list[str]) -
 
 
 def mention_candidates(posts: DataFrame, catalog: DataFrame, keep: list[str] | None = None,
-                       broadcast_books: int = BROADCAST_BOOKS) -> DataFrame:
+                       broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(post_id, query, *keep) for every delivery of a post that mentions a book.
 
     Repeated deliveries give repeated rows; see ``mention_match``.
@@ -90,18 +97,21 @@ def mention_candidates(posts: DataFrame, catalog: DataFrame, keep: list[str] | N
     keep = list(keep or [])
     posts = spread(posts.select("id", "text", *[c for c in keep if c != "text"]))
     anchors = cut_lineage(book_anchors(catalog))
-    if anchors.count() <= broadcast_books:
-        return _candidates_broadcast(posts, anchors, keep)
+    letters = F.octet_length("query") + F.octet_length(F.array_join("book_words", " "))
+    if (anchors.agg(F.sum(letters).alias("bytes")).first()["bytes"] or 0) <= broadcast_bytes:
+        return _candidates_in_place(posts, F.broadcast(anchors), keep)
+    if posts.isStreaming:
+        return _candidates_in_place(posts, anchors, keep)
     return _candidates_shuffle(posts, anchors, keep)
 
 
 def mention_match(posts: DataFrame, catalog: DataFrame,
-                  broadcast_books: int = BROADCAST_BOOKS) -> DataFrame:
+                  broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row per distinct (post_id, query) mention, with the post's created_at.
 
     Repeated deliveries collapse in a partial aggregation over the (small)
     match rows rather than by shuffling the whole post feed first.
     """
-    cand = mention_candidates(posts, catalog, ["created_at"], broadcast_books)
+    cand = mention_candidates(posts, catalog, ["created_at"], broadcast_bytes)
     return (cand.groupBy("post_id", "query")
             .agg(F.min("created_at").alias("created_at")))

@@ -92,7 +92,7 @@ def pack_counts(packs: DataFrame, matches: DataFrame, prefix: str = config.COUNT
                 separator: str = config.PACK_SEPARATOR) -> DataFrame:
     """Distinct posts per pack: a post counts once when it mentions any member."""
     members = pack_members(packs, prefix, separator)
-    # One member row per query; a very popular book is split off by broadcast.
+    # One member row per query; the matches of a very popular book are salted.
     pairs = cut_lineage(matches.select("post_id", "query"))
     hits = (skew.split_join(pairs, members, "query", "inner")
             .groupBy("request_url").agg(F.count_distinct("post_id").alias("n_posts")))

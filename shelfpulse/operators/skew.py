@@ -1,17 +1,16 @@
-"""Hot-key salting for joins whose big side has keys holding many rows.
-
-A key holding a large share of rows makes one join task as big as that
-share.  ``hot_keys`` finds the keys above ``share`` of all rows with one
-partial aggregation; there are at most ``1 / share`` of them, so the list is
-bounded.  ``split_join`` then gives each row of a hot key a deterministic
-salt (a hash of the row, so a retried task salts it the same way), copies
-the hot keys' dimension rows once per salt, and joins on (key, salt): one
-shuffle join in which each hot key is spread over ``salts`` tasks (by
-default the cluster's parallelism, at least 64).  Cold
-keys keep salt 0 and are not copied.  Every row is kept.
-
-The big side is read twice (the key count and the join); pass a
-checkpointed DataFrame when it is expensive to compute.
+"""Salting for joins whose big side has keys holding many rows.
+
+A key with more rows than an average shuffle partition makes one join task
+longer than the others.  ``hot_keys`` gives each such key as many salts as
+the average partitions it would fill, so the threshold follows the number of
+shuffle partitions and all copies together stay below twice that number.
+``split_join`` then gives each row of a hot key a salt (a hash of the row, so
+a retried task salts it the same way), copies the hot keys' rows of the small
+side once per salt, and joins on (key, salt).  Every row is kept.
+
+The big side is read twice: once to count its keys, once for the join.  Pass
+a checkpointed DataFrame when it is expensive to compute, or the counts when
+they are known.
 """
 
 from __future__ import annotations
@@ -19,46 +18,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
-MIN_SALTS = 64
+from shelfpulse.session import cut_lineage
 
 
-def default_salts(df: DataFrame) -> int:
-    """As many salts as the cluster runs tasks at once, and at least 64."""
-    try:
-        return max(MIN_SALTS, df.sparkSession.sparkContext.defaultParallelism)
-    except Exception:
-        return MIN_SALTS
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """(key, n): the rows of each key, counted once and stored."""
+    return cut_lineage(df.groupBy(key).agg(F.count("*").alias("n")))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``df`` (at most 1/share)."""
-    counts = df.groupBy(key).agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
-    if total == 0:
-        return []
-    floor = max(1, int(total * share))
-    return [r[key] for r in counts.where(F.col("n") >= floor).select(key).collect()]
+def hot_keys(counts: DataFrame, key: str, partitions: int) -> DataFrame:
+    """(key, _salts) for keys that hold more than one of ``partitions`` equal shares.
+
+    There are fewer than ``partitions`` such keys, whatever the data.
+    """
+    share = max(1.0, (counts.agg(F.sum("n").alias("rows")).first()["rows"] or 0) / partitions)
+    return (counts.where(F.col(key).isNotNull() & (F.col("n") > share))
+            .select(key, F.ceil(F.col("n") / share).alias("_salts")))
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-               share: float = HOT_SHARE, salts: int | None = None) -> DataFrame:
+               counts: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
-    ``small`` must hold at most one row per key (a dimension keyed by
-    ``key``), so copying its hot rows costs at most hot keys x salts rows.
-    ``salts`` defaults to the cluster's parallelism (at least 64), so a hot
-    key's rows spread over every core.
+    ``how`` is inner, left or left_semi.  ``small`` should hold few rows per
+    key, as those of hot keys are copied.  ``counts`` are the ``key_counts``
+    of ``big``, if known.  Rows without a key match nothing and are spread too.
     """
-    hot = hot_keys(big.select(key), key, share)
-    if not hot:
-        return big.join(small, key, how)
-    salts = salts or default_salts(big)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    salted = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread = (small.withColumn("_salt", F.explode(copies))
-              .withColumn("_salt", F.col("_salt").cast("bigint")))
-    salted = salted.withColumn("_salt", F.col("_salt").cast("bigint"))
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fewer rows than shuffle partitions, so safe to broadcast.
+    hot = F.broadcast(hot_keys(key_counts(big, key) if counts is None else counts, key, partitions))
+    salts = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(F.coalesce("_salts", F.lit(1)))
+    salted = (big.join(hot, key, "left")
+              .withColumn("_salt", F.pmod(F.xxhash64(*big.columns), salts.cast("bigint"))).drop("_salts"))
+    last = F.coalesce("_salts", F.lit(1)).cast("bigint") - 1
+    copies = (small.join(hot, key, "left")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).drop("_salts"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -33,11 +33,9 @@ def snapshot_union(spark: SparkSession, base_dir: str) -> DataFrame:
 def meta_reply_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every metadata reply; non-ok replies go to a quarantine table."""
     t = common.tables(spark, base_dir)
-    checked = replies.meta_reply_validation(t.meta_replies)
-    work = new_work_dir(spark, "meta-quarantine")
-    bad = checked.where("outcome <> 'ok'").join(t.meta_replies.select("reply_id", "body"), "reply_id")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-    return checked
+    checked = replies.meta_reply_validation(t.meta_replies, ("body",))
+    replies.quarantine(checked, f"{new_work_dir(spark, 'meta-quarantine')}/quarantine")
+    return checked.drop("body")
 
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,17 +99,14 @@ def catalog_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The stored catalog is built from the metadata history and written to a
     fresh folder; the merge result is checkpointed (cutting its lineage to
-    the files it replaces) and written over it.  A second merge of the same
-    rows changes nothing.
+    the files it replaces) and written over it.
     """
     t = common.tables(spark, base_dir)
     path = f"{new_work_dir(spark, 'catalog')}/catalog"
     cat.build_catalog(t.book_meta).write.mode("overwrite").parquet(path)
     new_rows = cat.build_catalog(common.new_metadata(t))
-    for _ in range(2):
-        stored = spark.read.schema(schemas.CATALOG).parquet(path)
-        merged = cut_lineage(cat.catalog_merge(stored, new_rows))
-        merged.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(schemas.CATALOG).parquet(path)
+    cut_lineage(cat.catalog_merge(stored, new_rows)).write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.CATALOG).parquet(path)
 
 

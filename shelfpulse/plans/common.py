@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse import config
+from shelfpulse.functions import text
 from shelfpulse.operators import catalog as cat
 from shelfpulse.operators import crawl, live, matching, mentions, ranking
+from shelfpulse.session import spread
 from shelfpulse.sources import replies
 from shelfpulse.sources.tables import Tables
 
@@ -24,7 +27,7 @@ def new_metadata(t: Tables) -> DataFrame:
 
 def metadata_union(t: Tables) -> DataFrame:
     """Stored metadata history plus the current run's books."""
-    return cat.snapshot_union(t.book_meta, new_metadata(t))
+    return cat.snapshot_union(spread(t.book_meta), new_metadata(t))
 
 
 def book_catalog(t: Tables) -> DataFrame:
@@ -60,7 +63,10 @@ def week_mentions(t: Tables, catalog: DataFrame, as_of: dt.datetime = config.AS_
 
 
 def cursors(t: Tables, top: DataFrame, as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    latest = live.latest_bucket_per_query(replies.count_reply_flatten(t.count_replies))
+    """Where the counts of the books in the bounded list ``top`` stopped; only their replies are parsed."""
+    urls = top.select(text.request_url("query").alias("request_url"))
+    wanted = t.count_replies.join(F.broadcast(urls), "request_url", "left_semi")
+    latest = live.latest_bucket_per_query(replies.count_reply_flatten(wanted))
     return live.cursor_lookup(top, latest, as_of)
 
 

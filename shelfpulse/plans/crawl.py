@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import crawl
 from shelfpulse.plans import common
-from shelfpulse.session import new_work_dir
+from shelfpulse.session import cut_lineage, new_work_dir
 from shelfpulse.sources import files
 
 ISBN_JSON_SCHEMA = "ISBN string"
@@ -80,7 +80,7 @@ def isbn_mining(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def isbn_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mined ISBNs grouped into metadata request payloads of at most 1,000."""
-    return crawl.isbn_batches(crawl.isbn_mining(_product_rows(spark, base_dir)))
+    return crawl.isbn_batches(cut_lineage(crawl.isbn_mining(_product_rows(spark, base_dir))))
 
 
 def isbn_enrich(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from shelfpulse.functions import text
 from shelfpulse.operators import catalog as cat
 from shelfpulse.operators import crawl, live, matching, mentions, packing, ranking, reports
 from shelfpulse.plans import common
-from shelfpulse.session import cut_lineage, new_work_dir
+from shelfpulse.session import cut_lineage, new_work_dir, spread
 from shelfpulse.sources import files, replies
 
 META_COLUMNS = cat.META_COLUMNS
@@ -35,16 +35,11 @@ def _table(name: str, out: str) -> str:
     return f"{name}_{zlib.crc32(out.encode()):08x}"
 
 
-def _quarantine(checked: DataFrame, raw: DataFrame, path: str) -> None:
-    bad = checked.where(F.col("outcome") != "ok").join(raw.select("reply_id", "body"), "reply_id")
-    bad.write.mode("overwrite").parquet(path)
-
-
 def job_catalog(t, crawl_id: str | None = None) -> DataFrame:
     """The catalog the weekly catalog job publishes: history plus enriched ISBNs."""
     mined = common.mined_isbns(t, crawl_id)
     fresh = crawl.isbn_enrich(common.new_metadata(t), mined)
-    return cat.build_catalog(cat.snapshot_union(t.book_meta, fresh))
+    return cat.build_catalog(cat.snapshot_union(spread(t.book_meta), fresh))
 
 
 def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -71,7 +66,7 @@ def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     fresh = crawl.isbn_enrich(common.new_metadata(t), mined)
     files.append_run(fresh.select(*META_COLUMNS[:-1]), f"{out}/metadata_history", run_id)
     history = spark.read.schema(schemas.BOOK_META).parquet(f"{out}/metadata_history")
-    catalog = cut_lineage(cat.build_catalog(cat.snapshot_union(t.book_meta, history)))
+    catalog = cut_lineage(cat.build_catalog(cat.snapshot_union(spread(t.book_meta), history)))
     files.publish_snapshot(catalog, f"{out}/catalog", run_id, fmt="parquet")
     packing.query_pack(catalog).write.mode("overwrite").parquet(f"{out}/count_requests")
     return spark.read.schema(schemas.CATALOG).parquet(f"{out}/catalog/latest")
@@ -89,8 +84,7 @@ def metadata_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     t = common.tables(spark, base_dir)
     out = _out(spark, out_dir, "ingest-job")
-    _quarantine(replies.meta_reply_validation(t.meta_replies), t.meta_replies,
-                f"{out}/quarantine")
+    replies.quarantine(replies.meta_reply_validation(t.meta_replies, ("body",)), f"{out}/quarantine")
     fresh = common.new_metadata(t)
     if run_id is not None:
         fresh = fresh.withColumn("run_id", F.lit(run_id))
@@ -133,8 +127,7 @@ def ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """
     t = common.tables(spark, base_dir)
     out = _out(spark, out_dir, "ranking-job")
-    _quarantine(replies.count_reply_validation(t.count_replies), t.count_replies,
-                f"{out}/quarantine")
+    replies.quarantine(replies.count_reply_validation(t.count_replies, ("body",)), f"{out}/quarantine")
     latest = live.latest_bucket_per_query(replies.count_reply_flatten(t.count_replies))
     files.csv_export(latest, f"{out}/cursors_csv", _table("cursors", out),
                      schemas.CURSORS_CSV)

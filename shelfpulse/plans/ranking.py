@@ -31,11 +31,9 @@ def count_reply_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_reply_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every count reply; non-ok replies go to a quarantine table."""
     t = common.tables(spark, base_dir)
-    checked = replies.count_reply_validation(t.count_replies)
-    work = new_work_dir(spark, "count-quarantine")
-    bad = checked.where("outcome <> 'ok'").join(t.count_replies.select("reply_id", "body"), "reply_id")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-    return checked
+    checked = replies.count_reply_validation(t.count_replies, ("body",))
+    replies.quarantine(checked, f"{new_work_dir(spark, 'count-quarantine')}/quarantine")
+    return checked.drop("body")
 
 
 def weekly_mentions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ cluster never falls back to a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,11 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared checkpoint root for one job run."""
+    return f"{checkpoint_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -53,7 +49,8 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy per-row work (splitting post text into words) would otherwise
     run in as many tasks as the source has splits, which for one large
     unsplittable file is one.  Sources already split at least as finely as
-    the default parallelism, and streams, are returned unchanged.
+    the default parallelism, and streams, are returned unchanged.  Use it on
+    table scans: counting the splits of a join or aggregation would run it.
     """
     if df.isStreaming:
         return df

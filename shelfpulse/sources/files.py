@@ -61,15 +61,17 @@ def publish_snapshot(df: DataFrame, root: str, run_id: str, fmt: str = "json") -
     """Write ``df`` as the latest copy and as history partition ``run_id``.
 
     History uses dynamic partition overwrite: publishing the same run again
-    replaces that run's part; other runs stay.
+    replaces that run's part; other runs stay.  ``df`` is computed once: the
+    history part is made from the latest copy.
     """
     root = root.rstrip("/")
     df.write.mode("overwrite").format(fmt).save(f"{root}/latest")
     spark = df.sparkSession
+    latest = spark.read.schema(df.schema).format(fmt).load(f"{root}/latest")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+        (latest.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
          .partitionBy("run_id").format(fmt).save(f"{root}/history"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

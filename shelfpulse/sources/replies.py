@@ -58,11 +58,12 @@ def metadata_flatten(meta_replies: DataFrame) -> DataFrame:
                     "run_id", "reply_id"))
 
 
-def meta_reply_validation(meta_replies: DataFrame) -> DataFrame:
+def meta_reply_validation(meta_replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each metadata reply: http_error, bad_json, no_data or ok.
 
     Also counts the ISBNs requested, the books returned and the books whose
-    authors are missing or not an array of strings.
+    authors are missing or not an array of strings.  ``keep`` names input
+    columns to carry along.
     """
     body = F.col("body")
     is_object = _json(body).isNotNull() & F.json_object_keys(body).isNotNull()
@@ -81,8 +82,7 @@ def meta_reply_validation(meta_replies: DataFrame) -> DataFrame:
         "reply_id", "status", outcome.alias("outcome"),
         n_requested.cast("bigint").alias("n_requested"),
         n_books.cast("bigint").alias("n_books"),
-        F.when(ok, bad_authors).otherwise(0).cast("bigint").alias("n_bad_authors"),
-    )
+        F.when(ok, bad_authors).otherwise(0).cast("bigint").alias("n_bad_authors"), *keep)
 
 
 # --- post-count replies ---------------------------------------------------
@@ -115,8 +115,11 @@ def count_reply_flatten(count_replies: DataFrame) -> DataFrame:
             .select("reply_id", "request_url", F.inline("buckets")))
 
 
-def count_reply_validation(count_replies: DataFrame) -> DataFrame:
-    """Classify each count reply: http_error, empty, bad_json, no_data or ok."""
+def count_reply_validation(count_replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Classify each count reply: http_error, empty, bad_json, no_data or ok.
+
+    ``keep`` names input columns to carry along.
+    """
     lines = _reply_lines(F.coalesce(F.col("body"), F.lit("")))
     parsed = F.transform(lines, lambda l: F.from_json(l, schemas.COUNT_REPLY_LINE)["data"])
     bad_line = F.exists(lines, lambda l: _json(l).isNull())
@@ -130,5 +133,9 @@ def count_reply_validation(count_replies: DataFrame) -> DataFrame:
                .otherwise("ok"))
     return count_replies.select(
         "reply_id", "request_url", "status", outcome.alias("outcome"),
-        F.when(outcome == "ok", n_buckets).otherwise(0).cast("bigint").alias("n_buckets"),
-    )
+        F.when(outcome == "ok", n_buckets).otherwise(0).cast("bigint").alias("n_buckets"), *keep)
+
+
+def quarantine(checked: DataFrame, path: str) -> None:
+    """Write the replies that a validation with their ``body`` found unusable."""
+    checked.where(F.col("outcome") != "ok").write.mode("overwrite").parquet(path)

@@ -2,11 +2,25 @@
 
 from pyspark.sql import functions as F
 
-from shelfpulse.plans import jobs
+from shelfpulse.plans import common, jobs
 from shelfpulse.sources import files
 from shelfpulse import schemas
 
 
+def test_catalog_keeps_the_books_of_earlier_runs(spark, tables_dir, scratch):
+    out = f"{scratch}/a/out"
+    first = jobs.catalog_job(spark, tables_dir, out_dir=out, run_id="20261212000000").select("query").collect()
+    # A week in which nothing new was fetched, then the same week again.
+    empty = common.tables(spark, tables_dir)
+    weekly = f"{scratch}/tables"
+    for name in schemas.TABLES:
+        rows = getattr(empty, name)
+        (rows.limit(0) if name == "meta_replies" else rows).write.parquet(f"{weekly}/{name}.parquet")
+    for _ in range(2):
+        later = jobs.catalog_job(spark, weekly, out_dir=out, run_id="20261219000000").select("query").collect()
+        assert sorted(later) == sorted(first)
+
+
 def test_ingest_rerun_replaces_run(spark, tables_dir, scratch):
     first = jobs.metadata_ingest_job(spark, tables_dir, out_dir=scratch).count()
     again = jobs.metadata_ingest_job(spark, tables_dir, out_dir=scratch)

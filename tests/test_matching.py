@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from shelfpulse.operators import matching
+from pyspark.sql import functions as F
+
+from shelfpulse.functions import text
+from shelfpulse.operators import matching, skew
 
 T0 = dt.datetime(2026, 12, 10)
 
@@ -35,7 +38,7 @@ def test_examples(spark):
 def test_shuffle_plan_equals_broadcast_plan(spark):
     p, c = posts(spark, TEXTS * 3), catalog(spark, QUERIES)
     a = sorted(map(tuple, matching.mention_match(p, c).collect()))
-    b = sorted(map(tuple, matching.mention_match(p, c, broadcast_books=0).collect()))
+    b = sorted(map(tuple, matching.mention_match(p, c, broadcast_bytes=0).collect()))
     assert a == b and len(a) == 15
 
 
@@ -45,8 +48,21 @@ def test_repeated_delivery_counts_once(spark):
 
 
 def test_no_cartesian_product(spark):
-    for limit in (matching.BROADCAST_BOOKS, 0):
+    for limit in (matching.BROADCAST_BYTES, 0):
         plan = matching.mention_match(posts(spark, TEXTS), catalog(spark, QUERIES),
-                                      broadcast_books=limit)._jdf.queryExecution().executedPlan().toString()
+                                      broadcast_bytes=limit)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_word_is_spread_over_tasks(spark):
+    # Half of these made-up posts name one book, whose words no other post has.
+    named = F.when(F.col("id") % 2 == 0, "virginia waves woolf")
+    rows = spark.range(4000).select(
+        F.col("id").cast("string").alias("id"), F.coalesce(named, F.concat(F.lit("word"), "id")).alias("text"),
+        F.lit(T0).cast("timestamp").alias("created_at"))
+    words = rows.select(F.explode(text.post_words("text")).alias("word"))
+    hot = skew.hot_keys(skew.key_counts(words, "word"), "word", 8)
+    assert {r["word"]: r["_salts"] for r in hot.collect()} == {"virginia": 2, "waves": 2, "woolf": 2}
+    found = matching.mention_match(rows, catalog(spark, QUERIES), broadcast_bytes=0)
+    assert sorted(int(r["post_id"]) for r in found.collect()) == list(range(0, 4000, 2))

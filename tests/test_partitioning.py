@@ -29,7 +29,7 @@ def test_shuffle_matcher_equals_broadcast_matcher(spark, tables_dir):
     t = common.tables(spark, tables_dir)
     catalog = common.book_catalog(t)
     a = sorted(map(tuple, matching.mention_match(t.posts, catalog).collect()))
-    b = sorted(map(tuple, matching.mention_match(t.posts, catalog, broadcast_books=0).collect()))
+    b = sorted(map(tuple, matching.mention_match(t.posts, catalog, broadcast_bytes=0).collect()))
     assert a == b and len(a) > 0
 
 

@@ -10,7 +10,8 @@ T0 = dt.datetime(2026, 12, 10)
 
 
 def test_hot_author_join_is_split_and_exact(spark):
-    assert skew.hot_keys(spark.createDataFrame([('a',)] * 5 + [('b',)], 'k string'), 'k', 0.5) == ['a']
+    counts = skew.key_counts(spark.createDataFrame([('a',)] * 5 + [('b',)], 'k string'), 'k')
+    assert [tuple(r) for r in skew.hot_keys(counts, 'k', 2).collect()] == [('a', 2)]
     n = 30000
     # One made-up account writes a third of the posts.
     posts = spark.range(n).select(
@@ -50,3 +51,22 @@ def test_hot_author_join_is_split_and_exact(spark):
     assert "_salt" in plan
     assert counts["promo"] == n // 3
     assert sum(counts.values()) == n
+
+
+def test_threshold_follows_the_shuffle_partitions(spark):
+    # 0.9% of the rows are little for 8 tasks, but 90 times an average one of 10,000.
+    keys = spark.range(100_000).select(F.when(F.col("id") < 900, -1).otherwise(F.col("id")).alias("k"))
+    counts = skew.key_counts(keys, "k")
+    assert skew.hot_keys(counts, "k", 8).count() == 0
+    assert [tuple(r) for r in skew.hot_keys(counts, "k", 10_000).collect()] == [(-1, 90)]
+
+
+def test_split_join_equals_plain_join(spark):
+    big = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2), (None, 3), (None, 4)],
+                                "k string, v int")
+    small = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z"), (None, "n"), ("d", "w")], "k string, w string")
+    for how in ("inner", "left", "left_semi"):
+        want = big.join(small, "k", how)
+        got = skew.split_join(big, small, "k", how)
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
