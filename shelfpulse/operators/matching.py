@@ -42,7 +42,8 @@ def book_anchors(catalog: DataFrame) -> DataFrame:
     the catalog, which is small next to the post feed; words that many books
     share are salted.
     """
-    books = catalog.select("query", F.array_distinct(text.query_words("query")).alias("book_words"))
+    # Read twice below: once to count the words, once to join the counts.
+    books = cut_lineage(catalog.select("query", F.array_distinct(text.query_words("query")).alias("book_words")))
     pairs = books.select("query", "book_words", F.explode("book_words").alias("word"))
     counts = skew.key_counts(pairs, "word")
     freq = counts.withColumnRenamed("n", "df")
