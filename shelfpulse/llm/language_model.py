@@ -8,29 +8,38 @@ by expectation-maximisation on counts of documents that were held out.  A word's
 spelling is mixed with its frequency as a whole in the same way, so words that
 were never seen still get a fitting probability.
 
+Every n-gram has its own count.  The counts lie in a table that grows with the
+corpus, in parts by the last bytes of the context.  To score texts, a chunk of
+them asks each part once for the probabilities of its distinct n-grams.
+
 Beside it stands a smoothed word-frequency score, the baseline to beat.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType,
+                               StructType)
 
 from shelfpulse.llm.common import save
 
-#: Longest n-gram in bytes.  All n-grams are counted in this many hashed slots.
-ORDER, SLOTS, BLOCKS = 7, 1 << 22, 64
+#: Longest n-gram in bytes, and the longest whose counts go to every task.
+ORDER, SHORT = 7, 3
+#: The table of n-grams has this many parts, and one more for so many words of the corpus.
+PARTS, PART_WORDS = 64, 4_000_000
 #: Contexts seen up to 1, 3, 7, ... times; the last bucket takes the rest.
 BUCKETS = 24
 ITERATIONS = 12
@@ -39,7 +48,7 @@ HELD_OUT = 40
 #: The most frequent words, whose counts go to every task.  Others are joined.
 COMMON_WORDS = 1 << 17
 #: Texts handled at once, in bytes.
-CHUNK = 2_000_000
+CHUNK = 4_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -63,47 +72,96 @@ def spelled(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes
 
 
-def gram_slots(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order from 1: the slot of the n-gram that ends at each byte."""
-    key = np.zeros(len(data), np.uint64)
-    for order in range(1, ORDER + 1):
-        lag = order - 1
-        key[lag:] |= data[:len(data) - lag].astype(np.uint64) << np.uint64(8 * lag)
-        tagged = (key | np.uint64(order << 56)) * np.uint64(0x9E3779B97F4A7C15)
-        yield (tagged >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
-
-
-def counted(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Marks the bytes whose n-grams count: each text's, and the last space before it."""
+def printed(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Marks the bytes that belong to a text, not to the spaces before it."""
     use = np.ones(len(data), bool)
-    for k in range(ORDER - 1):
+    for k in range(ORDER):
         use[starts + k] = False
     return use
 
 
-def estimates(slots: Iterator[np.ndarray], counts: np.ndarray):
-    """Per order: the estimate of each byte and its context's bucket (-1: never seen)."""
-    context = None
-    for found in slots:
-        n = counts.take(found)
-        if context is None:
-            seen = np.full(len(n), total(counts))
-        else:
-            seen = np.empty_like(n)
-            seen[0], seen[1:] = 0, context[:-1]
-        context = n
-        bucket = np.minimum(np.frexp(seen)[1] - 1, BUCKETS - 1)
-        yield np.minimum(n / np.maximum(seen, 1), 1), bucket
-
-
-def mixed(parts, weights: np.ndarray) -> np.ndarray:
-    """Interpolated probability of each byte, starting from a uniform one."""
-    p = None
+def grams(data: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER - 1`` before it as a number: the nearest come first, the byte itself last."""
+    key = data.astype(np.int64)
+    for lag in range(1, ORDER):
+        key[lag:] |= data[:len(data) - lag].astype(np.int64) << 8 * (ORDER - lag)
+    return key
+
+
+def shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    """The n-grams' last ``order`` bytes."""
+    return keys >> 8 * (ORDER + 1 - order) << 8 | keys & 255
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the table for each n-gram; those that share ``SHORT`` bytes of context share it."""
+    return ((keys >> 8 * (ORDER - SHORT)) * 0x9E3779B1 >> 16) % parts
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct numbers, and the place of each of ``keys`` among them."""
+    codes, found = pd.factorize(keys)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[codes]
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys`` with the sum of ``n`` for each."""
+    found, place = distinct(keys)
+    return found, np.bincount(place, n, len(found)).astype(np.int64)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(np.diff(numbers, prepend=0).tobytes(), 1)
+
+
+def unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(value.as_py()), np.int64))
+
+
+def split(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The numbers of the parts that hold ``keys``, and the places of those in each."""
+    part = part_of(keys, parts)
+    order = np.argsort(part, kind="stable")
+    bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    for a, b in zip(bounds, bounds[1:]):
+        yield int(part[order[a]]), order[a:b]
+
+
+def orders(keys: np.ndarray, n: np.ndarray, first: int, last: int) -> list[tuple[np.ndarray, ...]]:
+    """For each order: its n-grams and their counts, its contexts and theirs."""
+    out = []
+    for order in range(first, last + 1):
+        found = summed(shortened(keys, order), n)
+        out.append((*found, *summed(found[0] >> 8, found[1])))
+    return out
+
+
+def looked_up(keys: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``n`` of each wanted key, 0 if it is not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, n[at], 0)
+
+
+def estimates(keys: np.ndarray, counts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order: the estimate of each n-gram's last byte and its context's bucket (-1: never seen)."""
+    for order, (found, n, contexts, seen) in enumerate(counts, 1):
+        wanted = shortened(keys, order)
+        times = looked_up(contexts, seen, wanted >> 8)
+        bucket = np.minimum(np.frexp(times.astype(np.float64))[1] - 1, BUCKETS - 1)
+        yield looked_up(found, n, wanted) / np.maximum(times, 1), bucket
+
+
+def mixed(parts, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """Interpolated probability of each byte up to each order, starting from a uniform one."""
+    p = 1 / 256
     for order, (estimate, bucket) in enumerate(parts):
-        trust = weights[order].take(bucket)  # the last weight, for -1, is 0
-        p = np.full(len(estimate), 1 / 256) if p is None else p
-        p = p + trust * (estimate - p)
-    return p
+        p = p + weights[order].take(bucket) * (estimate - p)  # the last weight, for -1, is 0
+        yield p
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,56 +183,75 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counts()
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to (block, counts): the n-grams in each slot, in compressed blocks of slots."""
-    slots = np.zeros(SLOTS, np.int64)
-    for batch in batches:
-        for texts, _ in chunks(batch):
-            data, starts = spelled(texts)
-            use = counted(data, starts)
-            for found in gram_slots(data):
-                slots += np.bincount(found[use], minlength=SLOTS)
-    blocks = [zlib.compress(part.tobytes(), 1) for part in slots.reshape(BLOCKS, -1)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())],
-                                     ["block", "counts"])
+class Tally:
+    """Sums of n-gram counts, merged whenever a few million have come together."""
 
+    def __init__(self):
+        self.found, self.size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
 
-def _add_slots(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.int64) for x in rows["counts"])
-    return pa.table({"block": rows["block"][:1], "counts": [zlib.compress(total.tobytes(), 1)]})
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.found.append((keys, n))
+        self.size += len(keys)
+        if self.size > max(4_000_000, len(self.found[0][0])):
+            self.total()
 
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self.found, self.size = [summed(*map(np.concatenate, zip(*self.found)))], 0
+        return self.found[0]
 
-def slot_counts(texts: DataFrame) -> np.ndarray:
-    """How often the n-grams of all orders fall into each slot, over all texts."""
-    schema = "block int, counts binary"
-    out = np.zeros((BLOCKS, SLOTS // BLOCKS), np.float32)
-    for row in (texts.mapInArrow(_count_slots, schema).groupBy("block").applyInArrow(_add_slots, schema)
-                .toArrow().to_pylist()):
-        out[row["block"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    return out.ravel()
 
+def tallied(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of stored ``rows`` and their counts."""
+    tally = Tally()
+    for keys, n in zip(rows["keys"], rows["n"]) if rows.num_rows else ():
+        tally.add(unpacked(keys), unpacked(n))
+    return tally.total()
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to (key, n): each byte with the ``ORDER - 1`` before it, packed into a number."""
-    for batch in batches:
-        for texts, _ in chunks(batch):
-            data, starts = spelled(texts)
-            use = counted(data, starts)
-            use[starts + ORDER - 1] = False
-            key = np.zeros(len(data), np.int64)
-            for lag in range(ORDER):
-                key[lag:] |= data[:len(data) - lag].astype(np.int64) << 8 * lag
-            keys, n = np.unique(key[use], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
+GRAMS = "held boolean, part int, keys binary, n binary"
 
-def share(spark: SparkSession, slots: np.ndarray) -> Broadcast:
-    """Send the slots' counts to every executor, once."""
-    return spark.sparkContext.broadcast(zlib.compress(slots.tobytes(), 1))
+
+def _count_grams(parts: int):
+    """(text, held) to the n-grams of held-out and other texts, by part of the table."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = {False: Tally(), True: Tally()}
+        for batch in batches:
+            for texts, rows in chunks(batch):
+                flags = rows.column(1).to_pylist()
+                for held, tally in tallies.items():
+                    if own := [text for text, flag in zip(texts, flags) if flag == held]:
+                        data, starts = spelled(own)
+                        keys = grams(data)[printed(data, starts)]
+                        tally.add(*summed(keys, np.ones(len(keys))))
+        for held, tally in tallies.items():
+            keys, n = tally.total()
+            rows = [(held, part, packed(keys[at]), packed(n[at])) for part, at in split(keys, parts)]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.bool_(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["held", "part", "keys", "n"])
+    return count
+
+
+def _add_grams(rows: pa.Table) -> pa.Table:
+    keys, n = tallied(rows)
+    return pa.table({"held": rows["held"][:1], "part": rows["part"][:1],
+                     "keys": pa.array([packed(keys)], pa.binary()), "n": pa.array([packed(n)], pa.binary())})
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stored n-grams to (key, n) of their last ``SHORT`` bytes."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            keys, n = tallied(pa.Table.from_batches([batch.slice(at, 1)]))
+            far = 8 * (ORDER + 1 - SHORT)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, summed(keys >> far << far | keys & 255, n))], ["key", "n"])
 
 
-def received(shared: Broadcast) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(shared.value), np.float32)
+def short_orders(table: DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """Counts of the orders up to ``SHORT``: at most one for each combination of so many bytes."""
+    found = table.mapInArrow(_shorten, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return orders(found["key"].to_numpy(), found["n"].to_numpy(), 1, SHORT)
 
 
 def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[list[bytes]], pa.RecordBatch]]:
@@ -190,41 +267,51 @@ def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[list[bytes]], pa.Record
 
 @dataclass
 class Model:
-    """``words`` (key, n) holds all word counts; the rest has a fixed size."""
+    """``words`` (key, n) holds all word counts and ``grams`` those of n-grams; the rest has a fixed size."""
 
     words: DataFrame
     common: tuple[np.ndarray, np.ndarray]
     tokens: int
     types: int
-    slots: Broadcast
+    grams: DataFrame
+    parts: int
     weights: np.ndarray
     whole: float  # the weight of a word's own frequency
 
 
-def total(slots: np.ndarray) -> float:
-    """All bytes counted, from the slots of single bytes."""
-    return float(slots[next(gram_slots(np.arange(256, dtype=np.uint8)))].sum())
+def _features(short: list[tuple[np.ndarray, ...]]):
+    """One part's n-grams to those held out: counts, and estimates and buckets from the others."""
+    def features(rows: pa.Table) -> pa.Table:
+        counts = short + orders(*tallied(rows.filter(pc.invert(rows["held"]))), SHORT + 1, ORDER)
+        keys, n = tallied(rows.filter(rows["held"]))
+        out = []
+        for at in range(0, len(keys), 1_000_000):
+            found = list(estimates(keys[at:at + 1_000_000], counts))
+            out.append((n[at:at + 1_000_000].tobytes(), np.array([e for e, _ in found], np.float32).tobytes(),
+                        np.array([b for _, b in found], np.int8).tobytes()))
+        return pa.table({name: pa.array([row[k] for row in out], pa.binary())
+                         for k, name in enumerate(("n", "estimates", "buckets"))})
+    return features
 
 
-def _expect(shared: Broadcast, weights: np.ndarray):
-    """Expectation step over (key, n): how often each order is reached and used, by bucket."""
+def _expect(weights: np.ndarray):
+    """Expectation step over ``_features``: how often each order is reached and used, by bucket."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, counts = np.zeros((2, ORDER, BUCKETS + 1)), received(shared)
+        sums = np.zeros((2, ORDER, BUCKETS + 1))
         for batch in batches:
-            keys, n = (batch.column(k).to_numpy() for k in (0, 1))
-            data = np.stack([keys >> 8 * lag & 255 for lag in reversed(range(ORDER))], axis=1)
-            slots = gram_slots(data.astype(np.uint8).ravel())
-            parts = [(e[ORDER - 1::ORDER], b[ORDER - 1::ORDER]) for e, b in estimates(slots, counts)]
-            levels = [mixed(parts[:k + 1], weights) for k in range(ORDER)]
-            reached = n.astype(np.float64)
-            for k in reversed(range(ORDER)):
-                estimate, bucket = parts[k]
-                used = reached * weights[k].take(bucket) * estimate / levels[k]
-                for row, value in ((0, reached), (1, used)):
-                    sums[row, k] += np.bincount(bucket % (BUCKETS + 1), value, BUCKETS + 1)
-                reached = reached - used
+            for row in batch.to_pylist():
+                parts = list(zip(np.frombuffer(row["estimates"], np.float32).reshape(ORDER, -1),
+                                 np.frombuffer(row["buckets"], np.int8).reshape(ORDER, -1).astype(np.int64)))
+                levels = list(mixed(parts, weights))
+                reached = np.frombuffer(row["n"], np.int64).astype(np.float64)
+                for k in reversed(range(ORDER)):
+                    estimate, bucket = parts[k]
+                    used = reached * weights[k].take(bucket) * estimate / levels[k]
+                    for to, value in ((0, reached), (1, used)):
+                        sums[to, k] += np.bincount(bucket % (BUCKETS + 1), value, BUCKETS + 1)
+                    reached = reached - used
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(sums[0].size)), *(pa.array(s.ravel()) for s in sums)], ["cell", "reached", "used"])
+            [pa.array(np.arange(sums[0].size)), *(pa.array(x.ravel()) for x in sums)], ["cell", "reached", "used"])
     return step
 
 
@@ -236,28 +323,31 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     parts, from the counts of the others, so copies never stand on both sides.
     Without any text, every score is that of uniform bytes.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
     held = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
     known = save(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     tokens, types = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = known.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
 
-    kept = slot_counts(texts.where(~held))
-    shared = share(spark, kept)
-    grams = save(texts.where(held).mapInArrow(_count_grams, "key long, n long")
-                 .groupBy("key").agg(F.sum("n").alias("n")), "grams")
+    parts = PARTS + tokens // PART_WORDS
+    table = save(texts.select("text", held.alias("held")).mapInArrow(_count_grams(parts), GRAMS)
+                 .groupBy("held", "part").applyInArrow(_add_grams, GRAMS), "grams")
+    kept = table.where("not held")
+    short = short_orders(kept)
+    tests = save(table.groupBy("part").applyInArrow(
+        _features(short), "n binary, estimates binary, buckets binary"), "tests")
     weights = np.full((ORDER, BUCKETS + 1), 0.5)
     weights[:, -1] = 0
     for _ in range(ITERATIONS):
-        sums = (grams.mapInArrow(_expect(shared, weights), "cell long, reached double, used double")
+        sums = (tests.mapInArrow(_expect(weights), "cell long, reached double, used double")
                 .groupBy("cell").agg(F.sum("reached"), F.sum("used")).collect())
         for cell, reached, used in sums:
             order, bucket = divmod(cell, BUCKETS + 1)
             if bucket < BUCKETS and reached > 0:  # the bottom keeps every byte possible
                 weights[order, bucket] = min(used / reached, 0.9999)
 
-    words = (texts.where(held).mapInArrow(_spell(shared, weights), "key long, n long, p double")
+    words = (with_spelling(texts.where(held).withColumn("_row", F.lit(None).cast("int")), kept, short, parts, weights,
+                           _spell, "key long, n long, p double")
              .groupBy("key").agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
     tested = save(words.join(known.withColumnRenamed("n", "all"), "key").select(
         "n", (F.col("all") - F.col("n")).alias("kept"), (F.col("p") / F.col("n")).alias("spell")), "tested")
@@ -265,71 +355,106 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     whole = 0.5
     for _ in range(ITERATIONS if 0 < deleted < tokens else 0):
         own = F.col("kept") * (whole / (tokens - deleted))
-        used = F.sum(F.col("n") * own / (own + F.col("spell") * (1 - whole)))
+        used = F.sum(F.when(own > 0, F.col("n") * own / (own + F.col("spell") * (1 - whole))).otherwise(0))
         whole = min(tested.agg(used).first()[0] / deleted, 0.9999)
-    return Model(known, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, types,
-                 share(spark, kept + slot_counts(texts.where(held))), weights, whole)
+    return Model(known, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, types, table, parts, weights, whole)
 
 
-def spelling(texts: list[list[bytes]], slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _ask(parts: int):
+    """(text, _row) to numbered chunks of these rows, and each chunk's distinct n-grams by part of the table."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, names = TaskContext.get().partitionId() << 32, ["chunk", "text", "_row", "part", "keys"]
+        for batch in batches:
+            for texts, rows in chunks(batch):
+                n = rows.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.column(0), rows.column(1),
+                                                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+                data, starts = spelled(texts)
+                keys = np.sort(pd.unique(grams(data)[printed(data, starts)]))
+                found = [(part, packed(keys[at])) for part, at in split(keys, parts)]
+                n = len(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, chunk)), pa.nulls(n, rows.column(0).type), pa.nulls(n, rows.column(1).type),
+                     pa.array([part for part, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())],
+                    names)
+                chunk += 1
+    return ask
+
+
+def _answer(short: list[tuple[np.ndarray, ...]], weights: np.ndarray):
+    """What chunks ask of a part of the table: log10 probabilities in the order of the n-grams."""
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        counts, out = short + orders(*tallied(table), SHORT + 1, ORDER) if asked.num_rows else [], []
+        for keys in asked["keys"] if asked.num_rows else ():
+            *_, p = mixed(estimates(unpacked(keys), counts), weights)
+            out.append(np.log10(p).astype(np.float32).tobytes())
+        return pa.table({"chunk": asked["chunk"] if out else pa.array([], pa.int64()),
+                         "part": asked["part"] if out else pa.array([], pa.int32()), "p": pa.array(out, pa.binary())})
+    return answer
+
+
+def with_spelling(rows: DataFrame, table: DataFrame, short: list[tuple[np.ndarray, ...]], parts: int,
+                  weights: np.ndarray, use: Callable, schema: StructType | str) -> DataFrame:
+    """``use(texts, rows, spelling)`` for each chunk of ``rows`` (text, _row), from the n-grams of ``table``."""
+    kind = (StructType().add("chunk", LongType()).add("text", StringType()).add("_row", rows.schema["_row"].dataType)
+            .add("part", IntegerType()).add("keys", BinaryType()))
+    asked = save(rows.mapInArrow(_ask(parts), kind), "asked")
+    answers = (asked.where("keys is not null").select("chunk", "part", "keys").groupBy("part")
+               .cogroup(table.groupBy("part")).applyInArrow(_answer(short, weights), "chunk long, part int, p binary"))
+
+    def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = [words(text) for text in chunk["text"].to_pylist()]
+        return use(texts, chunk, spelling(texts, answers, parts))
+
+    return (asked.where("keys is null").select("chunk", "text", "_row").groupBy("chunk")
+            .cogroup(answers.groupBy("chunk")).applyInArrow(finish, schema))
+
+
+def spelling(texts: list[list[bytes]], answers: pa.Table, parts: int) -> np.ndarray:
     """Log10 probability of spelling each token, the ends of the texts included."""
     data, starts = spelled(texts)
-    p = np.log10(mixed(estimates(gram_slots(data), slots), weights))
-    for k in range(ORDER):
-        p[starts + k] = 0
-    space = data == 32
-    for k in range(ORDER):
-        space[starts + k] = False
-    ends = np.flatnonzero(space | (data == 10))
-    return np.add.reduceat(p, np.concatenate([[0], ends[:-1] + 1]))
-
-
-def _spell(shared: Broadcast, weights: np.ndarray):
+    use = printed(data, starts)
+    keys, place = distinct(grams(data)[use])
+    found = {part: p for part, p in zip(answers["part"].to_pylist(), answers["p"].to_pylist())}
+    each = np.empty(len(keys))
+    for part, at in split(keys, parts):
+        each[at] = np.frombuffer(found[part], np.float32)
+    data = data[use]
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    return np.add.reduceat(each[place], np.concatenate([[0], ends[:-1] + 1]))
+
+
+def _spell(texts: list[list[bytes]], rows: pa.Table, spell: np.ndarray) -> pa.Table:
     """Held-out texts to (key, n, p): their words, and the summed probability of the spellings."""
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = received(shared)
-        for batch in batches:
-            for texts, _ in chunks(batch):
-                p = 10 ** spelling(texts, slots, weights)
-                ids: dict[bytes, int] = {}
-                flat = [ids.setdefault(w, len(ids)) for text in texts for w in (*text, b"")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(word_key, ids), pa.int64()), pa.array(np.bincount(flat)),
-                     pa.array(np.bincount(flat, p))], ["key", "n", "p"])
-    return spell
+    ids: dict[bytes, int] = {}
+    flat = [ids.setdefault(w, len(ids)) for text in texts for w in (*text, b"")]
+    return pa.table({"key": pa.array(map(word_key, ids), pa.int64()), "n": np.bincount(flat),
+                     "p": np.bincount(flat, 10 ** spell)})
 
 
 def _score(model: Model):
     keys, counts = model.common
-    shared, weights, tokens, types, whole = model.slots, model.weights, model.tokens, model.types, model.whole
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, common = received(shared), dict(zip(keys.tolist(), counts.tolist()))
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            for texts, rows in chunks(batch):
-                if len(known) > 300_000:
-                    known.clear()
-                spell = spelling(texts, slots, weights)
-                flat = [w for text in texts for w in (*text, b"")]
-                for word in flat:
-                    if word not in known:
-                        known[word] = common.get(word_key(word), -1)
-                n = np.fromiter(map(known.__getitem__, flat), np.float64, len(flat))
-                rare = n < 0
-                n[rare] = 0
-                base = np.where(rare, 0, np.log10((n + 0.5) / (tokens + 0.5 * (types + 1))))
-                mix = np.where(rare, 0, np.log10(whole * n / max(tokens, 1) + (1 - whole) * 10 ** spell))
-                sizes = np.array([len(text) + 1 for text in texts])
-                starts = np.cumsum(sizes) - sizes
-                others = np.flatnonzero(rare)
-                offsets = pa.array(np.searchsorted(others, [*starts, len(flat)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(1), pa.array(sizes), pa.array(np.add.reduceat(~rare, starts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(mix, starts)),
-                     pa.ListArray.from_arrays(offsets, pa.array([word_key(flat[i]) for i in others], pa.int64())),
-                     pa.ListArray.from_arrays(offsets, pa.array(spell[others]))],
-                    ["_row", "n_tokens", "n_known", "base", "model", "_rare", "_spell"])
+    tokens, types, whole = model.tokens, model.types, model.whole
+
+    def score(texts: list[list[bytes]], rows: pa.Table, spell: np.ndarray) -> pa.Table:
+        common = dict(zip(keys.tolist(), counts.tolist()))
+        flat = [w for text in texts for w in (*text, b"")]
+        known = {word: common.get(word_key(word), -1) for word in set(flat)}
+        n = np.fromiter(map(known.__getitem__, flat), np.float64, len(flat))
+        rare = n < 0
+        n[rare] = 0
+        base = np.where(rare, 0, np.log10((n + 0.5) / (tokens + 0.5 * (types + 1))))
+        mix = np.where(rare, 0, np.log10(whole * n / max(tokens, 1) + (1 - whole) * 10 ** spell))
+        sizes = np.array([len(text) + 1 for text in texts])
+        starts = np.cumsum(sizes) - sizes
+        others = np.flatnonzero(rare)
+        offsets = pa.array(np.searchsorted(others, [*starts, len(flat)]).astype(np.int32))
+        return pa.table(
+            [rows["_row"], pa.array(sizes), pa.array(np.add.reduceat(~rare, starts, dtype=np.int64)),
+             pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(mix, starts)),
+             pa.ListArray.from_arrays(offsets, pa.array([word_key(flat[i]) for i in others], pa.int64())),
+             pa.ListArray.from_arrays(offsets, pa.array(spell[others]))],
+            ["_row", "n_tokens", "n_known", "base", "model", "_rare", "_spell"])
     return score
 
 
@@ -342,15 +467,18 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     ``model`` is the interpolated score.  Null texts count as empty.  Repeated
     rows are scored one by one.
     """
-    rows = docs.select(F.col(text), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("_row"))
+    rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("_row"))
     numbers = (StructType().add("n_tokens", LongType()).add("n_known", LongType()).add("base", DoubleType())
                .add("model", DoubleType()).add("_rare", ArrayType(LongType())).add("_spell", ArrayType(DoubleType())))
     schema = StructType([rows.schema["_row"], *numbers])
-    scored = save(rows.mapInArrow(_score(model), schema)
+    scored = save(with_spelling(rows, model.grams, short_orders(model.grams), model.parts, model.weights,
+                                _score(model), schema)
                   .withColumn("_id", F.monotonically_increasing_id()), "scores")
     n = F.coalesce("n", F.lit(0))
     base = F.log10((n + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-    mix = F.log10(n * (model.whole / max(model.tokens, 1)) + F.pow(F.lit(10.0), "_spell") * (1 - model.whole))
+    # A long new word's probability may be too small for a double, but its logarithm is not.
+    mix = F.when(n == 0, F.col("_spell") + math.log10(1 - model.whole)).otherwise(
+        F.log10(n * (model.whole / max(model.tokens, 1)) + F.pow(F.lit(10.0), "_spell") * (1 - model.whole)))
     rare = (scored.select("_id", F.inline(F.arrays_zip(F.col("_rare").alias("key"), F.col("_spell"))))
             .join(model.words, "key", "left")
             .groupBy("_id").agg(F.count("n").alias("_n"), F.sum(base).alias("_base"), F.sum(mix).alias("_model")))

@@ -65,6 +65,28 @@ def test_packing_fills_sequences_without_gaps_and_keeps_ids(spark):
     assert max(ends.values()) <= 16 and len(ends) <= -(-sum(ends.values()) // 16) + 1
 
 
+def test_random_letters_cannot_be_predicted(spark):
+    """However many n-grams there are, no model can spell random letters better than chance on average."""
+    letters = np.random.default_rng(4).integers(97, 113, (1500, 100, 20), np.uint8)
+    docs = documents(spark, [(i, " ".join(w.tobytes().decode() for w in row)) for i, row in enumerate(letters)])
+    model = language_model.train(docs.where("doc_id >= 100"))
+    scores = language_model.score(docs.where("doc_id < 100"), model).agg(F.avg("scores.model")).first()[0]
+    assert -1.2 * 2000 * np.log10(16) < scores < -2000 * np.log10(16)
+
+
+def test_estimates_are_those_of_counted_ngrams():
+    texts = [b"to be or not to be".split(), b"to bet".split(), []]
+    data, starts = language_model.spelled(texts)
+    keys = language_model.grams(data)[language_model.printed(data, starts)]
+    counts = language_model.orders(keys, np.ones(len(keys)), 1, language_model.ORDER)
+    plain = [b" " * 6 + b" ".join([*t, b"\n"]) for t in texts]
+    windows = [t[i - 6:i + 1] for t in plain for i in range(6, len(t))]
+    for order, (found, _) in enumerate(language_model.estimates(keys, counts), 1):
+        ends = [w[7 - order:] for w in windows]
+        contexts = [w[:-1] for w in ends]
+        assert found.tolist() == [ends.count(w) / contexts.count(w[:-1]) for w in ends]
+
+
 def test_shards_differ_by_one_row_at_most(spark):
     rows = sharding.shard(spark.range(1003), 7).collect()
     slots = [sorted(r.slot for r in rows if r.shard == k) for k in range(7)]
