@@ -40,10 +40,10 @@ def encoding(vocabulary: str):
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
@@ -51,9 +51,10 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
     """Cut each document's token ids into pieces of at most ``size``.
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  Each text
-    (null: empty) is followed by the id ``end``; the names of special tokens in
-    a text are ordinary text.  A longer document is cut into
-    pieces of ``size`` ids, where the first takes what is left over.  Returns
+    (null: empty) is followed by the id ``end``; an added token
+    of the file, such as ``<|endoftext|>``, keeps its one id inside a text.  A
+    longer document is cut into pieces of ``size`` ids, where the first takes
+    what is left over.  Returns
     the ``id`` column and ``piece``, ``start``, ``length`` and ``ids_crc32``
     (of little-endian 32-bit ids), with the ids as ``tokens`` if asked for.
     Repeated rows are separate documents.
@@ -65,7 +66,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
                 part = batch.slice(at, 500)
                 rows, numbers, starts, lengths, sums, tokens = [], [], [], [], [], []
                 for row, value in enumerate(part.column(1).to_pylist()):
-                    codes = np.array([*bpe.encode_ordinary(value or ""), end], "<u4")
+                    codes = np.array([*bpe.encode(value or "", allowed_special="all"), end], "<u4")
                     bounds = [0, *range((len(codes) - 1) % size + 1, len(codes) + 1, size)]
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         rows.append(row)

@@ -53,7 +53,6 @@ def test_packing_fills_sequences_without_gaps_and_keeps_ids(spark):
         cut = packing.pieces(documents(spark, enumerate(texts)), file.read(), 16, 2, ids=True)
     rows = packing.pack(cut, 16).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert sum((r.tokens for r in own), []) == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
