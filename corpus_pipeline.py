@@ -16,8 +16,13 @@ from shelfpulse.llm.queries import END_TOKEN, SEQUENCE_TOKENS, SOURCE_WEIGHTS, t
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told, and correct their ``lang``."""
+    """Keep documents that have a letter, and correct their ``lang``.
+
+    Without any labelled text to learn from, ``lang`` stays as it is.
+    """
     references = language_id.reference_texts(docs)
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language(F.col("text"), references))
     return (found.where(F.col("_found.lang") != language_id.UNDETERMINED)
             .withColumn("lang", F.col("_found.lang")).drop("_found"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfpulse.llm import (html_text, language_id, language_model, mixing, near_dedup, packing, quality_rules,
                             sharding, top_k, url_filter)
 
@@ -36,6 +37,12 @@ def test_phrases_are_longest_matches():
     assert found.ravel().tolist() == [2, 2]
 
 
+def test_unlabelled_documents_are_kept(spark):
+    docs = documents(spark, [(1, "some text"), (2, None), (3, "12 - 3"), (4, "été")]).withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (4, None)]
+
+
 def test_repeated_words_match_brute_force():
     rng = random.Random(3)
     for _ in range(50):
