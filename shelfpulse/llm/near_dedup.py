@@ -207,7 +207,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     members = save(members.join(save(shared, "shared"), "bucket").distinct(), "members")
     nodes = save(marked.join(members.select("node").distinct(), "node").groupBy("node").agg(
         F.first("node").alias("component"), F.min("id").alias("id"), *[F.first(c).alias(c) for c in SKETCH]), "nodes")
-    sources = texts.join(save(nodes.select("id").distinct(), "sources"), "id", "left_semi").select("text")
+    # A null id matches nothing in a join, so the texts of such rows are all taken.
+    sources = (texts.join(save(nodes.select("id").distinct(), "sources"), "id", "left_semi")
+               .unionByName(texts.where("id is null")).select("text"))
     sets = save(sources.mapInArrow(_sets(width), "node long, hashes array<long>")
                 .join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
     nodes = nodes.drop("id")
@@ -250,4 +252,4 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     joined = labelled.join(least, "component", "left").withColumn(
         "component_id", F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("least")))
     return joined.select(F.col("id").alias(id), "n_shingles", "component_id",
-                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
+                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -135,6 +135,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_near_duplicates_of_rows_without_id(spark):
+    text = " ".join(map(str, range(200)))
+    rows = [(None, text), (7, text + " more"), (8, "another text"), (None, None)]
+    found = near_dedup.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 7, False), (7, 7, True), (8, 8, True)]
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 8)), 1)
