@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Labelled texts sampled per language, and the characters taken from each.
 REFERENCE_TEXTS, REFERENCE_CHARS = 32, 640
+#: A longer text gives them in this many passages, from its start to its end.
+PASSAGES = 4
 #: Long texts are parsed in pieces of this many characters.
 PIECE = 512
 #: Characters are folded to this many classes: 0 pads, 1 stands for non-letters.
@@ -28,6 +30,14 @@ CLASSES, COMMON = 128, 94
 UNDETERMINED = "und"
 
 
+def passages(text: Column) -> Column:
+    """``REFERENCE_CHARS`` characters spread evenly over the text, or all of a shorter one."""
+    size = REFERENCE_CHARS // PASSAGES
+    starts = [F.floor((F.length(text) - size) * k / (PASSAGES - 1)).cast("int") + 1 for k in range(PASSAGES)]
+    return F.when(F.length(text) <= REFERENCE_CHARS, text).otherwise(
+        F.concat_ws("\n", *[F.substring(text, start, F.lit(size)) for start in starts]))
+
+
 def reference_texts(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
     """A bounded sample of labelled text per language, for ``language``.
 
@@ -41,7 +51,7 @@ def reference_texts(labelled: DataFrame, text: str = "text", lang: str = "lang")
     chosen = (rows.groupBy("lang", F.pmod("hash", F.lit(REFERENCE_TEXTS)).alias("slot"))
               .agg(F.min("hash").alias("hash")))
     sample = (rows.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
-              .select("lang", "hash", F.substring("text", 1, REFERENCE_CHARS).alias("text"))
+              .select("lang", "hash", passages(F.col("text")).alias("text"))
               .dropDuplicates(["lang", "hash"]).collect())
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r.hash)):

@@ -43,6 +43,16 @@ def test_unlabelled_documents_are_kept(spark):
     assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (4, None)]
 
 
+def test_languages_are_learned_past_a_shared_opening(spark):
+    notice = "all rights are reserved by the owners of this page " * 20
+    bodies = {"de": "der hund und die katze schlafen heute nicht im haus ", "fr": "le chien et le chat ne dorment pas ici "}
+    docs = spark.createDataFrame([(notice + body * 60, lang) for lang, body in bodies.items()], "text string, lang string")
+    references = language_id.reference_texts(docs)
+    texts = spark.createDataFrame([(body, lang) for lang, body in bodies.items()], "text string, lang string")
+    found = texts.select("lang", language_id.language(F.col("text"), references).alias("found")).collect()
+    assert all(r.found.lang == r.lang and r.found.score > 0.2 for r in found)
+
+
 def test_repeated_words_match_brute_force():
     rng = random.Random(3)
     for _ in range(50):
