@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,13 @@ def number_rows(df: DataFrame, groups: list[str], order: str, bits: int, name: s
 
 #: For ``number_rows``: row ids split by the partition that made them, hashes into 1,024 ranges.
 ROW_BITS, HASH_BITS = 33, 54
+
+
+def finite(vector: str, limit: float = float("inf")) -> Column:
+    """Whether a vector is there and every component is a number below ``limit`` in size."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit)), F.lit(False))
+
+
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm import (html_text, language_id, language_model, mixing, near_dedup, packing, quality_rules,
-                            sharding, top_k)
+from shelfpulse.llm import (clustering, html_text, language_id, language_model, mixing, near_dedup, neighbours,
+                            packing, quality_rules, sharding, top_k, whitening)
 from shelfpulse.llm.common import remainder, table
 
 SHARDS = 24
@@ -96,3 +96,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return (table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors of 64 components grouped around eight centroids."""
+    return clustering.clusters(table(spark, tables_dir, "embeddings"), k=8, size=64)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the five nearest other vectors, by cosine, of every fiftieth one."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's place along the eight main components, at unit variance."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
