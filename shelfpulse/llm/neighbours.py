@@ -27,7 +27,7 @@ LEAF, LEAST = 512, 8
 #: Queries whose true neighbours are looked up, and the share of those to be met.
 CALIBRATION, RECALL = 256, 0.95
 #: Vectors and queries compared in one group, and queries compared at once.
-PART, BLOCK, TOGETHER = 2048, 4096, 32
+PART, BLOCK, TOGETHER = 4096, 16_384, 32
 #: Components reach this size at most, so that lengths are finite.
 LARGEST = 1e150
 
@@ -164,24 +164,61 @@ def _true_leaves(queries: np.ndarray, query: np.ndarray, k: int):
     return true_leaves
 
 
-def _visited(tree: Tree, count: int):
-    """(row, vector) with the leaves that each query visits."""
+def _visited(tree: Tree, count: int, groups: dict[int, tuple[int, int]]):
+    """(row, vector) for each group of leaves that a query visits, and each part of the group."""
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = tree.visits(directions(_doubles(batch.column("vector"))), count)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "leaves"])
+            rows, keys, leaves = [], [], []
+            for row, order in enumerate(tree.visits(directions(_doubles(batch.column("vector"))), count)):
+                own: dict[tuple[int, int], list[int]] = {}
+                for leaf in order:
+                    group, parts = groups.get(leaf, (0, 0))
+                    for part in range(parts):
+                        own.setdefault((group, part), []).append(leaf)
+                rows += [row] * len(own)
+                keys += own
+                leaves += own.values()
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(at) for c in batch.columns), pa.array([g for g, _ in keys], pa.int32()),
+                 pa.array([p for _, p in keys], pa.int32()), pa.array(leaves, pa.list_(pa.int32()))],
+                [*batch.schema.names, "group", "part", "leaves"])
     return visited
 
 
+def grouped(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """For each leaf its group and the group's parts.
+
+    Leaves that follow each other share a group of about ``PART`` vectors; a
+    larger leaf has a group of its own, in parts.
+    """
+    out, group, held = {}, 0, 0
+    for leaf, n in sorted(sizes.items()):
+        if held and held + n > PART:
+            group, held = group + 1, 0
+        out[leaf] = group, -(-n // PART)
+        held += n
+    return out
+
+
 def _search(k: int):
+    """A group's vectors against the queries that visit their leaves: the best ``k`` for each query."""
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        if not vectors.num_rows or not queries.num_rows:
-            return pa.table({c: pa.array([], t) for c, t in (
-                ("query", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("score", pa.float64()))})
-        found = matches(_doubles(queries["vector"]), queries["row"].to_numpy(), _doubles(vectors["vector"]),
-                        {c: vectors[c].to_numpy() for c in ("row", "id")}, k)
-        return pa.table({c: found[c] for c in ("query", "id", "row", "score")})
+        found = [{"query": np.empty(0, np.int64), "score": np.empty(0), "row": np.empty(0, np.int64),
+                  "id": np.empty(0, np.int64)}]
+        if vectors.num_rows and queries.num_rows:
+            held, asked = _doubles(vectors["vector"]), _doubles(queries["vector"])
+            leaf, numbers = vectors["leaf"].to_numpy(), queries["row"].to_numpy()
+            rows = {c: vectors[c].to_numpy() for c in ("row", "id")}
+            visits = queries["leaves"].combine_chunks()
+            visitor = np.repeat(np.arange(len(visits)), visits.value_lengths().to_numpy())
+            visited = visits.flatten().to_numpy()
+            for own in np.unique(leaf):
+                v, q = np.flatnonzero(leaf == own), visitor[visited == own]
+                if len(q):
+                    found.append(matches(asked[q], numbers[q], held[v], {c: x[v] for c, x in rows.items()}, k))
+        best = leading({c: np.concatenate([f[c] for f in found]) for c in found[0]}, k)
+        return pa.table({c: best[c] for c in ("query", "id", "row", "score")})
     return search
 
 
@@ -231,25 +268,18 @@ def nearest(vectors: DataFrame, query: Column, k: int, recall: float = RECALL, l
     needed = sorted(order[t.query].index(t.leaf) + 1 for t in truth) or [1]
     visits = needed[max(0, int(np.ceil(recall * len(needed))) - 1)]
 
-    asked = save(rows.where("query").select("row", "vector").mapInArrow(
-        _visited(tree, visits), f"row long, {held}, leaves array<int>"), "visits")
-    pairs = asked.select("row", "vector", F.explode("leaves").alias("leaf"))
-    # One row for each leaf of the tree, whose size the sample bounds.
-    sizes = F.broadcast(indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART).alias("parts")).join(
-        asked.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
-            F.ceil(F.count("*") / BLOCK).alias("blocks")), "leaf"))
-
-    def dealt(parts: str) -> Column:
-        return F.pmod(mixed, F.col(parts))
-
-    def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-
-    searched = indexed.join(sizes, "leaf").select("leaf", "row", "id", "vector", dealt("parts").alias("part"),
-                                                  every("blocks").alias("block"))
-    sent = pairs.join(sizes, "leaf").select("leaf", "row", "vector", dealt("blocks").alias("block"),
-                                            every("parts").alias("part"))
-    keys = ["leaf", "part", "block"]
+    # The sample bounds the number of leaves.
+    groups = grouped({r.leaf: r["count"] for r in indexed.groupBy("leaf").count().collect()})
+    places = F.broadcast(rows.sparkSession.createDataFrame(
+        [(leaf, *place) for leaf, place in groups.items()], "leaf int, group int, parts int"))
+    blocks = -(-wanted // BLOCK)
+    searched = indexed.join(places, "leaf").select(
+        "leaf", "row", "id", "vector", "group", F.pmod(mixed, "parts").cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    sent = rows.where("query").select("row", "vector").mapInArrow(
+        _visited(tree, visits, groups), f"row long, {held}, group int, part int, leaves array<int>").withColumn(
+            "block", F.pmod(mixed, F.lit(blocks)).cast("int"))
+    keys = ["group", "part", "block"]
     found = searched.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(
         _search(k), "query long, id long, row long, score double")
     names = rows.where("query").select(F.col("row").alias("query"), F.col("id").alias("query_id"))
