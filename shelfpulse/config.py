@@ -47,6 +47,7 @@ META_BATCH_SIZE = 1000
 # Batch time of the weekly ranking, and run stamp of the weekly catalog.
 AS_OF = _dt.datetime(2026, 12, 12, 0, 0, tzinfo=_dt.timezone.utc)
 RUN_ID = "20261212030355"
+WEEKLY_RUNS = ["20261205030641", RUN_ID]
 WEEK = _dt.timedelta(days=7)
 
 TOP_K = 100

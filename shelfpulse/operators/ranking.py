@@ -50,6 +50,31 @@ def weekly_mentions(count_replies: DataFrame, as_of: dt.datetime = config.AS_OF)
             .select("request_url", F.col("r.total").alias("total_count")))
 
 
+def week_buckets(count_replies: DataFrame, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """The buckets that ``weekly_mentions`` adds up, one row each with their request URL."""
+    lo, hi = week_bounds(as_of)
+    usable = F.when(F.size("buckets") > 0, F.struct("fetched_at", "reply_id", "buckets"))
+    return (replies.reply_buckets(count_replies).groupBy("request_url").agg(F.max(usable).alias("reply"))
+            .select("request_url", F.inline("reply.buckets"))
+            .where((F.col("start_date") >= lo) & (F.col("start_date") < hi)))
+
+
+def first_publication_years(editions: DataFrame, catalog: DataFrame, curated: DataFrame) -> DataFrame:
+    """(query, year, n_editions) per catalog query: the earliest year of any known edition.
+
+    ``editions`` are normalized metadata rows with their canonical query, the
+    incomplete ones too.  The curated list is matched on the title and author
+    of every edition, not only of the one in the catalog.
+    """
+    listed = (curated.where(F.col("year").isNotNull()).groupBy(text.title_key("title").alias("tkey"), "author")
+              .agg(F.min("year").alias("list_year")))
+    known = (editions.transform(publication_year).transform(author_display_name)
+             .withColumn("tkey", text.title_key("title_short")).join(listed, ["tkey", "author"], "left")
+             .groupBy("query").agg(F.min(F.least("year", "list_year")).cast("int").alias("year"),
+                                   F.count_distinct("isbn").alias("n_editions")))
+    return catalog.select("query").join(known, "query").select("query", "year", "n_editions")
+
+
 def request_url_key(urls: DataFrame, prefix: str = config.COUNT_PREFIX) -> DataFrame:
     """Distinct request URLs with the query after the count prefix (or NULL)."""
     return (urls.select("request_url").distinct()

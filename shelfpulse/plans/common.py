@@ -35,6 +35,12 @@ def book_catalog(t: Tables) -> DataFrame:
     return cat.build_catalog(metadata_union(t))
 
 
+def editions(t: Tables) -> DataFrame:
+    """Every edition with its canonical query, the incomplete ones too."""
+    named = cat.short_title(cat.author_list_clean(metadata_union(t)))
+    return cat.canonical_query_key(cat.text_normalize(named))
+
+
 def mined_isbns(t: Tables, crawl_id: str | None = None) -> DataFrame:
     crawl_id = crawl_id or crawl.latest_crawl_id(t.crawl_index)
     rows = crawl.product_url_filter(crawl.crawl_index_scan(t.crawl_index, crawl_id))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import crawl
 from shelfpulse.plans import common
-from shelfpulse.session import cut_lineage, new_work_dir
+from shelfpulse.session import checkpoint_root, cut_lineage, new_work_dir
 from shelfpulse.sources import files
 
 ISBN_JSON_SCHEMA = "ISBN string"
@@ -42,18 +40,17 @@ def isbn_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.isbn_extract(_product_rows(spark, base_dir))
 
 
-def _ctas(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    table = f"product_pages_{uuid.uuid4().hex[:8]}"
-    return files.parquet_ctas(_product_rows(spark, base_dir), table, f"{work}/product_pages")
-
-
 def parquet_ctas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace a named Parquet table with the newest crawl's product rows."""
-    return _ctas(spark, base_dir, new_work_dir(spark, "ctas"))
+    """Replace a named Parquet table with the newest crawl's product rows.
+
+    Each input folder has one table of its own, however often this runs.
+    """
+    table = files.table_name("product_pages", base_dir)
+    return files.parquet_ctas(_product_rows(spark, base_dir), table, f"{checkpoint_root(spark)}/tables/{table}")
 
 
 def _export(spark: SparkSession, base_dir: str, work: str) -> str:
-    products = _ctas(spark, base_dir, work)
+    products = _product_rows(spark, base_dir)
     path = f"{work}/isbn_json"
     files.json_gzip_export(crawl.isbn_extract(products).select(F.col("isbn").alias("ISBN")), path)
     return path
@@ -72,7 +69,7 @@ def json_gzip_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def isbn_mining(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct ISBNs of the newest crawl, stored as a table and JSON files."""
+    """Distinct ISBNs of the newest crawl, stored as JSON files."""
     path = _export(spark, base_dir, new_work_dir(spark, "isbn-mining"))
     scanned = files.json_gzip_scan(spark, path, ISBN_JSON_SCHEMA)
     return scanned.select(F.col("ISBN").alias("isbn")).distinct()

@@ -10,7 +10,6 @@ replaces its part and never duplicates it.
 from __future__ import annotations
 
 import datetime as dt
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +29,6 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or new_work_dir(spark, name)).rstrip("/")
 
 
-def _table(name: str, out: str) -> str:
-    """A valid table name that stays the same for an output folder."""
-    return f"{name}_{zlib.crc32(out.encode()):08x}"
-
-
 def job_catalog(t, crawl_id: str | None = None) -> DataFrame:
     """The catalog the weekly catalog job publishes: history plus enriched ISBNs."""
     mined = common.mined_isbns(t, crawl_id)
@@ -57,7 +51,7 @@ def catalog_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     crawl_id = crawl_id or crawl.latest_crawl_id(t.crawl_index)
     products = files.parquet_ctas(
         crawl.product_url_filter(crawl.crawl_index_scan(t.crawl_index, crawl_id)),
-        _table("product_pages", out), f"{out}/product_pages")
+        files.table_name("product_pages", out), f"{out}/product_pages")
     files.json_gzip_export(crawl.isbn_extract(products).select(F.col("isbn").alias("ISBN")),
                            f"{out}/isbns")
     mined = cut_lineage(files.json_gzip_scan(spark, f"{out}/isbns", "ISBN string")
@@ -113,7 +107,7 @@ def count_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     cursors = live.latest_bucket_per_query(stored.withColumn("reply_id", F.lit(None).cast("bigint")))
     cursors.write.mode("overwrite").parquet(f"{out}/cursors")
     files.csv_export(spark.read.parquet(f"{out}/cursors"), f"{out}/cursors_csv",
-                     _table("count_cursors", out), schemas.CURSORS_CSV)
+                     files.table_name("count_cursors", out), schemas.CURSORS_CSV)
     return stored
 
 
@@ -129,7 +123,7 @@ def ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = _out(spark, out_dir, "ranking-job")
     replies.quarantine(replies.count_reply_validation(t.count_replies, ("body",)), f"{out}/quarantine")
     latest = live.latest_bucket_per_query(replies.count_reply_flatten(t.count_replies))
-    files.csv_export(latest, f"{out}/cursors_csv", _table("cursors", out),
+    files.csv_export(latest, f"{out}/cursors_csv", files.table_name("cursors", out),
                      schemas.CURSORS_CSV)
     if catalog_out:
         catalog = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_out.rstrip('/')}/catalog/latest")

@@ -65,6 +65,18 @@ EARLIEST_EDITIONS = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
+# Several labels can be given to a pair of a post and a book.
+POST_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("post_id", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("isbn", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("authors", T.ArrayType(T.StringType())),
+    T.StructField("about_book", T.BooleanType()),
+    T.StructField("labeller", T.StringType()),
+])
+
 TABLES = {
     "crawl_index": CRAWL_INDEX,
     "book_meta": BOOK_META,
@@ -73,6 +85,8 @@ TABLES = {
     "posts": POSTS,
     "users": USERS,
     "earliest_editions": EARLIEST_EDITIONS,
+    "post_labels": POST_LABELS,
+    "tag_posts": POSTS,
 }
 
 # One book object of a metadata reply; unknown keys are ignored, a value of

@@ -7,6 +7,9 @@ rerun of the same run replaces its part instead of adding a second one.
 
 from __future__ import annotations
 
+import zlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,11 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def table_name(name: str, folder: str) -> str:
+    """A valid table name that stays the same for a folder."""
+    return f"{name}_{zlib.crc32(folder.encode()):08x}"
+
+
 def parquet_ctas(df: DataFrame, table: str, path: str) -> DataFrame:
     """Drop and recreate ``table`` as Parquet at ``path`` holding ``df``."""
     spark = df.sparkSession
@@ -99,6 +107,37 @@ def append_run(df: DataFrame, path: str, run_id: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` as Parquet partitioned by ``column``, replacing only the partitions it holds."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
+def stored_runs(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The run ids that partition the table at ``path``, ascending; none if there is no table."""
+    try:
+        runs = spark.read.schema(f"{column} string").parquet(path).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(r[0] for r in runs)
+
+
+def publish_run(df: DataFrame, root: str, run_id: str, column: str = "run_id") -> DataFrame:
+    """Store ``df`` as run ``run_id`` of the history under ``root`` and return it read back.
+
+    The latest copy is replaced too, unless a later run has been published.
+    ``column`` names the history's partitions and must not be one of ``df``.
+    """
+    spark, history = df.sparkSession, f"{root}/history"
+    write_partitions(df.withColumn(column, F.lit(run_id)), history, column)
+    schema = T.StructType([*df.schema.fields, T.StructField(column, T.StringType())])
+    stored = spark.read.schema(schema).parquet(history).where(F.col(column) == run_id).drop(column)
+    if run_id >= max(stored_runs(spark, history, column), default=""):
+        stored.write.mode("overwrite").parquet(f"{root}/latest")
+    return stored
+
+
 # --- column-oriented JSON snapshots ----------------------------------------
 
 def write_column_snapshot(df: DataFrame, path: str, label: str,

@@ -26,12 +26,12 @@ OPEN_BODY = T.StructType([T.StructField("data", T.ArrayType(T.StructType(
 def _json(value: Column) -> Column:
     """The text as a variant; NULL unless it is exactly one JSON value.
 
-    The parser accepts text after a value, so the value is parsed as an array's
-    only element.
+    The parser accepts text after a value, so the value is parsed as the first
+    element of an array, and its own digest has to follow as the second.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
-                  F.try_variant_get(listed, "$[0]", "variant"))
+    digest = F.md5(value.cast("binary"))
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == digest, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _authors(value: Column) -> Column:
