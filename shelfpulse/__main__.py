@@ -1,7 +1,7 @@
 """Run a scheduled job: ``python -m shelfpulse <job> <tables_dir> [out_dir]``.
 
 Meant for ``spark-submit``; the session comes from the submit settings.
-Jobs: catalog, ingest, counts, ranking, live, dashboard.
+Jobs: catalog, ingest, counts, ranking, live, dashboard, weekly, followup, gaps, relevance.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from shelfpulse.plans import jobs
+from shelfpulse.plans import jobs, mentions, weekly
 
 JOBS = {
     "catalog": jobs.catalog_job,
@@ -19,6 +19,10 @@ JOBS = {
     "ranking": jobs.ranking_job,
     "live": jobs.live_update_job,
     "dashboard": jobs.dashboard_job,
+    "weekly": weekly.weekly_batch_runs,
+    "followup": weekly.count_followup_job,
+    "gaps": weekly.catalog_gap_job,
+    "relevance": mentions.relevance_model_job,
 }
 
 

@@ -116,3 +116,41 @@ def mention_match(posts: DataFrame, catalog: DataFrame,
     cand = mention_candidates(posts, catalog, ["created_at"], broadcast_bytes)
     return (cand.groupBy("post_id", "query")
             .agg(F.min("created_at").alias("created_at")))
+
+
+def hashtag_forms(catalog: DataFrame) -> DataFrame:
+    """(form, query, others): what a title looks like as one hashtag, and the query's other words.
+
+    The words are run together with and without the title's stop words.
+    """
+    words = text.keyword_words("title_short", F.lit(""))
+    plain = F.regexp_replace(F.lower("title_short"), text.PAREN_SPAN, "")
+    plain = F.regexp_replace(F.regexp_replace(plain, text.ANGLE_SPAN, ""), text.NON_WORD_RUN, "")
+    forms = F.array_distinct(F.array(F.array_join(words, ""), plain))
+    return (catalog.select(F.explode(forms).alias("form"), "query",
+                           F.array_except(text.query_words("query"), words).alias("others"))
+            .where(F.col("form") != ""))
+
+
+def hashtag_candidates(posts: DataFrame, catalog: DataFrame, keep: list[str],
+                       broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """(post_id, query, *keep) for posts with a book's title as a hashtag and the query's other words."""
+    forms = cut_lineage(hashtag_forms(catalog))
+    tags = F.transform(F.regexp_extract_all("text", F.lit(r"#([\p{L}\p{N}_]+)"), 1), F.lower)
+    tagged = (spread(posts).where(F.col("text").contains("#"))
+              .select(F.col("id").alias("post_id"), *keep, text.post_words("text").alias("pw"),
+                      F.explode(F.array_distinct(tags)).alias("form")))
+    letters = F.octet_length("form") + F.octet_length("query") + F.octet_length(F.array_join("others", " "))
+    if (forms.agg(F.sum(letters)).first()[0] or 0) <= broadcast_bytes:
+        found = tagged.join(F.broadcast(forms), "form")
+    else:
+        found = skew.split_join(cut_lineage(tagged), forms, "form", "inner")
+    return found.where(F.forall("others", lambda w: F.array_contains("pw", w))).select("post_id", "query", *keep)
+
+
+def mention_match_variants(posts: DataFrame, catalog: DataFrame,
+                           broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``mention_match`` that also accepts a hashtag made of the title as the title's words."""
+    found = mention_candidates(posts, catalog, ["created_at"], broadcast_bytes).unionByName(
+        hashtag_candidates(posts, catalog, ["created_at"], broadcast_bytes))
+    return found.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))

@@ -146,23 +146,24 @@ def title_cleanup(df: DataFrame, dropped: list[str] | None = None) -> DataFrame:
     return out.where(~F.col("shortened_title").isin(dropped))
 
 
-def _first_by_mentions(df: DataFrame, keys: list) -> DataFrame:
+def _first_by_mentions(df: DataFrame, keys: list, within: tuple[str, ...]) -> DataFrame:
     """First row per key in order of mentions descending, then query."""
     best = F.min(F.struct((-F.col("mentions")).alias("neg"), *BOOK_COLUMNS)).alias("b")
-    return df.groupBy(*keys).agg(best).select(*[F.col("b")[c].alias(c) for c in BOOK_COLUMNS])
+    return df.groupBy(*within, *keys).agg(best).select(*within, *[F.col("b")[c].alias(c) for c in BOOK_COLUMNS])
 
 
-def edition_dedup(df: DataFrame) -> DataFrame:
+def edition_dedup(df: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per (title, author's first word), then per (title, surname).
 
     The surname is the author's third word if any, else the second, else
     NULL; NULL surnames of one title form one group.  Mentions are not summed.
+    ``within`` names columns that separate rankings, such as a language.
     """
     words = F.split(F.col("author"), f"{text.WS}+")
     first = F.get(words, 0)
     surname = F.coalesce(F.get(words, 2), F.get(words, 1))
-    pass1 = _first_by_mentions(df.withColumn("w1", first), ["shortened_title", "w1"])
-    return _first_by_mentions(pass1.withColumn("sn", surname), ["shortened_title", "sn"])
+    pass1 = _first_by_mentions(df.withColumn("w1", first), ["shortened_title", "w1"], within)
+    return _first_by_mentions(pass1.withColumn("sn", surname), ["shortened_title", "sn"], within)
 
 
 def top_k_books(df: DataFrame, k: int = config.TOP_K) -> DataFrame:
@@ -176,12 +177,10 @@ def rank_books(df: DataFrame) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).select(*RANK_COLUMNS)
 
 
-def rank_top_books(totals: DataFrame, catalog: DataFrame, editions: DataFrame,
-                   k: int = config.TOP_K,
-                   patterns: list[str] | None = None,
-                   overrides: dict[str, int] | None = None,
-                   prefix: str = config.COUNT_PREFIX) -> DataFrame:
-    """The weekly top-k chain from per-request totals to ranked rows."""
+def cleaned_books(totals: DataFrame, catalog: DataFrame, editions: DataFrame,
+                  patterns: list[str] | None = None, overrides: dict[str, int] | None = None,
+                  prefix: str = config.COUNT_PREFIX) -> DataFrame:
+    """The books of per-request totals with clean titles, display authors and first years."""
     return (counts_catalog_join(totals, catalog, prefix)
             .transform(publication_year)
             .transform(author_display_name)
@@ -189,7 +188,30 @@ def rank_top_books(totals: DataFrame, catalog: DataFrame, editions: DataFrame,
             .where(F.col("year").isNotNull())
             .transform(lambda d: year_override(d, overrides))
             .transform(lambda d: author_blocklist(d, patterns))
-            .transform(title_cleanup)
+            .transform(title_cleanup))
+
+
+def rank_top_books(totals: DataFrame, catalog: DataFrame, editions: DataFrame,
+                   k: int = config.TOP_K,
+                   patterns: list[str] | None = None,
+                   overrides: dict[str, int] | None = None,
+                   prefix: str = config.COUNT_PREFIX) -> DataFrame:
+    """The weekly top-k chain from per-request totals to ranked rows."""
+    return (cleaned_books(totals, catalog, editions, patterns, overrides, prefix)
             .transform(edition_dedup)
             .transform(lambda d: top_k_books(d, k))
             .transform(rank_books))
+
+
+def rank_top_books_within(totals: DataFrame, catalog: DataFrame, editions: DataFrame, group: str,
+                          k: int = config.TOP_K) -> DataFrame:
+    """``rank_top_books`` for each value of ``group`` on its own, from totals per (group, query).
+
+    Each book is cleaned once, however many groups mention it.
+    """
+    urls = totals.select(text.request_url("query").alias("request_url"), F.lit(0).alias("total_count")).distinct()
+    books = cleaned_books(urls, catalog, editions).drop("mentions")
+    ranked = Window.partitionBy(group).orderBy(F.desc("mentions"), F.asc("query"))
+    return (edition_dedup(totals.join(books, "query"), (group,))
+            .withColumn("rank", F.row_number().over(ranked).cast("int")).where(F.col("rank") <= k)
+            .select(group, *RANK_COLUMNS))

@@ -38,6 +38,15 @@ def _keyword_seq(s: Column) -> Column:
     return text.keyword_words(F.regexp_replace(s, text.ANGLE_SPAN, " "), F.lit(""))
 
 
+def phrases(post: Column, title: Column, authors: Column) -> tuple[Column, Column]:
+    """Whether the title's words, and the authors' in either name order, stand together in the post."""
+    words = _phrase(_keyword_seq(post))
+    title_words, author_words = _keyword_seq(title), _keyword_seq(authors)
+    return ((F.size(title_words) > 0) & words.contains(_phrase(title_words)),
+            (F.size(author_words) > 0) & (words.contains(_phrase(author_words))
+                                          | words.contains(_phrase(F.reverse(author_words)))))
+
+
 def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
     """Score (post_id, query, text, title_short, authors) pairs.
 
@@ -46,13 +55,7 @@ def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
     has_cue: the post uses a reading cue word.
     """
     cues = list(READING_CUES if cues is None else cues)
-    post_seq = _phrase(_keyword_seq(F.col("text")))
-    title_words = _keyword_seq(F.col("title_short"))
-    author_words = _keyword_seq(F.col("authors"))
-    title_phrase = (F.size(title_words) > 0) & post_seq.contains(_phrase(title_words))
-    author_phrase = (F.size(author_words) > 0) & (
-        post_seq.contains(_phrase(author_words))
-        | post_seq.contains(_phrase(F.reverse(author_words))))
+    title_phrase, author_phrase = phrases(F.col("text"), F.col("title_short"), F.col("authors"))
     has_cue = F.arrays_overlap(_word_seq(F.col("text")), F.array(*[F.lit(c) for c in cues]))
     score = (F.when(title_phrase, 0.5).otherwise(0.0)
              + F.when(author_phrase, 0.3).otherwise(0.0)
@@ -73,13 +76,3 @@ def book_post_relevance(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     firsts = cut_lineage(cand.dropDuplicates(["post_id", "query"]))
     pairs = skew.split_join(firsts, books, "query", "inner")
     return score_pairs(pairs)
-
-
-def relevant_matches(posts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(post_id, query, created_at) for matches judged to be about the book."""
-    cand = cut_lineage(matching.mention_candidates(posts, catalog, ["text", "created_at"]))
-    books = catalog.select("query", "title_short", "authors")
-    scored = score_pairs(skew.split_join(cand, books, "query", "inner"))
-    keep = scored.where("is_about_book").select("post_id", "query")
-    firsts = cand.groupBy("post_id", "query").agg(F.min("created_at").alias("created_at"))
-    return firsts.join(keep.distinct(), ["post_id", "query"], "left_semi")
