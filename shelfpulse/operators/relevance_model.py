@@ -9,10 +9,13 @@ word for each phrase found.  A logistic regression weighs them.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
@@ -39,31 +42,31 @@ def majority(labels: DataFrame) -> DataFrame:
                     "first.text", "first.title", F.array_join("first.authors", " ").alias("authors")))
 
 
-def bag(post: Column, title: Column, authors: Column) -> Column:
-    """The features of a post and a book as distinct words; none for a NULL post."""
-    own = F.split(F.lower(F.concat_ws(" ", title, authors)), text.NON_WORD_RUN)
-    words = F.filter(F.split(F.lower(post), text.NON_WORD_RUN), lambda w: w != "")
-    masked = F.transform(words, lambda w: F.when(F.array_contains(own, w), MASK).otherwise(w))
-    pairs = F.zip_with(masked, F.slice(masked, 2, F.greatest(F.size(masked), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    title_found, authors_found = relevance.phrases(post, title, authors)
-    phrases = F.array(F.concat(F.lit("title "), title_found.cast("string")),
-                      F.concat(F.lit("authors "), authors_found.cast("string")))
-    return F.coalesce(F.array_distinct(F.filter(F.concat(masked, pairs, phrases), lambda w: w.isNotNull())), F.array())
-
-
 def featured(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with their bag as a sparse vector."""
-    found = bag(F.col("text"), text.short_title(F.coalesce("title", F.lit(""))), F.coalesce("authors", F.lit("")))
+    """``pairs`` of a post's text and a book's title and authors, with their bag as a sparse vector.
+
+    Each step is a column of its own, so it is computed once a row.
+    """
+    lower_words = lambda s: F.filter(F.split(F.lower(s), text.NON_WORD_RUN), lambda w: w != "")
+    short, authors = text.short_title(F.coalesce("title", F.lit(""))), F.coalesce("authors", F.lit(""))
+    mask = lambda w: F.when(F.array_contains("_own", w), MASK).otherwise(w)
+    title_found, authors_found = relevance.phrases(F.coalesce("text", F.lit("")), short, authors)
+    bagged = (pairs.withColumn("_own", lower_words(F.concat_ws(" ", short, authors)))
+              .withColumn("_words", F.transform(lower_words(F.coalesce("text", F.lit(""))), mask))
+              .withColumn("_next", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))))
+              .withColumn("_bag", F.array_distinct(F.concat(
+                  "_words", F.zip_with("_words", "_next", lambda a, b: F.concat_ws(" ", a, b)),
+                  F.array(F.concat(F.lit("title "), title_found.cast("string")),
+                          F.concat(F.lit("authors "), authors_found.cast("string")))))))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_bag", outputCol="features")
-    return hashing.transform(pairs.withColumn("_bag", found)).drop("_bag")
+    return hashing.transform(bagged).drop("_own", "_words", "_next", "_bag")
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit featured examples with ``about_book``; None if there are none."""
     if examples.isEmpty():
         return None
-    fit = LogisticRegression(regParam=REGULARISATION, maxIter=30, standardization=False)
+    fit = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4, standardization=False)
     return fit.fit(examples.select("features", F.col("about_book").cast("double").alias("label")))
 
 
@@ -80,7 +83,10 @@ def unseen_scores(examples: DataFrame) -> DataFrame:
     """Score every featured example by a model that was trained without its post."""
     folded = examples.withColumn("_fold", F.pmod(F.xxhash64("post_id"), F.lit(FOLDS))).persist()
     try:
-        parts = [score(folded.where(F.col("_fold") == k), train(folded.where(F.col("_fold") != k))) for k in range(FOLDS)]
+        with ThreadPool(FOLDS) as pool:  # small fits, which leave most cores idle one by one
+            models = pool.map(inheritable_thread_target(examples.sparkSession)(
+                lambda k: train(folded.where(F.col("_fold") != k))), range(FOLDS))
+        parts = [score(folded.where(F.col("_fold") == k), model) for k, model in enumerate(models)]
         scored = parts[0]
         for part in parts[1:]:
             scored = scored.unionByName(part)
