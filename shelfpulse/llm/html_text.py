@@ -9,8 +9,9 @@ them the label of the nearest block that the first pass decided.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,6 +32,7 @@ summary table tbody tfoot thead title tr ul
 """.split())
 #: Tags between which white space separates words without ending the block.
 SPACE_TAGS = frozenset(["br", "td", "th", "img"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold article text.
 SKIP_TAGS = frozenset("""
@@ -45,6 +47,9 @@ newsletter notice notices popup promo promoted promotion related replies share s
 social sponsor sponsored subscribe toolbar widget
 """.split())
 
+#: Elements whose content is text up to their closing tag, whatever it looks like.
+TEXT_TAGS = frozenset("script style textarea title".split())
+
 LONG, SHORT = 30, 10  # words
 STOP_HIGH, STOP_LOW = 0.25, 0.1
 LINKS_HIGH = 0.5
@@ -58,29 +63,95 @@ class Block:
     link_chars: int
     in_article: bool
     skipped: bool
+    heading: bool = False
+
+
+#: A tag's name, and the rest of the tag with its quoted values.  Nothing is tried twice.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?|["'])*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s/=>"']++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"']++)))?""")
+
+
+def tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page as ("text", "", text), ("start", name, attributes) and ("end", name, "").
+
+    Comments, declarations and marked sections are passed over.  A tag, comment
+    or text element that never closes is searched for an end only once, so the
+    time taken grows with the page.
+    """
+    at, missing = 0, set()
 
+    def find(end: str, start: int) -> int:
+        """The place of ``end``, or -1 without looking again once it was missing."""
+        place = -1 if end in missing else html.find(end, start)
+        if place < 0:
+            missing.add(end)
+        return place
 
-class BlockParser(HTMLParser):
+    while at < len(html):
+        opened = html.find("<", at)
+        if opened < 0:
+            opened = len(html)
+        if opened > at:
+            yield "text", "", html[at:opened]
+        after = html[opened + 1:opened + 2]
+        if after == "!" or after == "?":
+            comment = html.startswith("<!--", opened)
+            end = find("-->", opened + 2) if comment else -1
+            at = end + 3 if end >= 0 else find(">", opened) + 1 or len(html)
+        elif after == "/" or after.isascii() and after.isalpha():
+            tag = TAG.match(html, opened) if find(">", opened) >= 0 else None
+            if tag:
+                at, name = tag.end(), tag[2].lower()
+                if tag[1]:
+                    yield "end", name, ""
+                    continue
+                yield "start", name, tag[3]
+                if tag[3].endswith("/"):
+                    yield "end", name, ""
+                elif name in TEXT_TAGS and name not in missing:
+                    closing = re.compile(rf"</{name}[\s/>]", re.IGNORECASE).search(html, at)
+                    if closing:
+                        at = closing.start()
+                    else:
+                        missing.add(name)
+            else:
+                at = find(">", opened) + 1 or len(html)  # a page that breaks off inside a tag
+        else:
+            if opened < len(html):
+                yield "text", "", "<"
+            at = opened + 1
+
+
+class BlockParser:
     """Cuts a page into ``Block``s; ``skipped`` marks those inside page furniture."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.link_chars = self.links = self.articles = 0
+        self.heading = False
         self.skip, self.depth = "", 0  # the furniture's outermost tag, and how often it is open
+        for kind, name, value in tokens(html):
+            if kind == "text":
+                self.handle_data(unescape(value))
+            elif kind == "start":
+                self.handle_starttag(name, value)
+            else:
+                self.handle_endtag(name)
+        self.flush()
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.link_chars, self.articles > 0, bool(self.skip)))
+            self.blocks.append(Block(text, self.link_chars, self.articles > 0, bool(self.skip), self.heading))
         self.parts, self.link_chars = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def handle_starttag(self, tag: str, attributes: str) -> None:
         if tag in SPACE_TAGS:
             self.parts.append(" ")
         if tag in BLOCK_TAGS:
             self.flush()
+            self.heading = tag in HEADINGS
         if self.skip == "p" and tag in BLOCK_TAGS:
             self.skip = ""  # a paragraph ends where the next block begins
         if self.skip in SKIP_TAGS and tag in ("article", "main", "body"):
@@ -88,7 +159,7 @@ class BlockParser(HTMLParser):
         if self.skip:
             self.depth += tag == self.skip
         elif tag not in VOID_TAGS and (
-                tag in SKIP_TAGS or tag == "header" and not self.articles or self.named(tag, attrs)):
+                tag in SKIP_TAGS or tag == "header" and not self.articles or self.named(tag, attributes)):
             self.flush()
             self.skip, self.depth = tag, 1
         elif tag in ("article", "main"):
@@ -97,15 +168,17 @@ class BlockParser(HTMLParser):
             self.links += 1
 
     @staticmethod
-    def named(tag, attrs) -> bool:
-        if tag in ("html", "body", "article", "main"):
-            attrs = [x for x in attrs if tag == "article" and x[0] != "id"]
-        words = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+    def named(tag: str, attributes: str) -> bool:
+        """Whether a class, id or role says that the element is page furniture."""
+        used = {"article": ("class", "role"), "html": (), "body": (), "main": ()}.get(tag, ("class", "id", "role"))
+        words = " ".join(unescape(a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(attributes)
+                         if a[1].lower() in used).lower()
         return bool(words) and not SKIP_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
 
-    def handle_endtag(self, tag):
+    def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
+            self.heading = False
         if self.skip:
             self.depth -= tag == self.skip
             if not self.depth:
@@ -116,19 +189,27 @@ class BlockParser(HTMLParser):
         elif tag == "a":
             self.links = max(0, self.links - 1)
 
-    def handle_data(self, data):
+    def handle_data(self, data: str) -> None:
         self.parts.append(data)
         if self.links:
             self.link_chars += len(data)
 
 
-def classify(block: Block) -> bool | None:
-    """First pass: ``GOOD``, ``BAD``, or None if the block is too short to tell."""
+def stop_share(words: list[str]) -> float:
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def classify(block: Block, known: bool) -> bool | None:
+    """First pass: ``GOOD``, ``BAD``, or None if the block is too short to tell.
+
+    ``known`` says whether the page is in a language with stop words.  If not,
+    length and links decide alone.  Headings are often links, so links don't
+    count against them.
+    """
     words = block.text.lower().split()
-    links = block.link_chars / max(1, len(block.text))
-    if block.skipped or links > LINKS_HIGH and not block.in_article:
+    if block.skipped or block.link_chars > LINKS_HIGH * len(block.text) and not block.heading:
         return BAD
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    stops = stop_share(words) if known else 1.0
     if len(words) >= SHORT and stops >= STOP_HIGH or len(words) >= LONG and stops >= STOP_LOW:
         return GOOD
     if len(words) >= LONG and not block.in_article:
@@ -154,24 +235,19 @@ def main_text(html: str | None) -> str:
 
     Where a page marks its article (``article`` or ``main``), furniture inside
     and everything outside is left out, and undecided blocks take their label
-    from blocks of the article alone.  If no block of the article can be
-    decided, all of it is kept.
+    from blocks of the article alone.  If no block can be found good, as on a
+    page of short lines, all that are not bad are kept.
     """
     if not html:
         return ""
-    cut = html.rfind("<")
-    if cut > html.rfind(">") and re.match(r"<[a-zA-Z/!]", html[cut:cut + 2]):
-        html = html[:cut]  # a page that breaks off inside a tag
-    parser = BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    blocks = parser.blocks
+    blocks = BlockParser(html).blocks
     if any(b.in_article and not b.skipped for b in blocks):
         blocks = [b for b in blocks if b.in_article and not b.skipped]
-    labels = [classify(b) for b in blocks]
-    if blocks and blocks[0].in_article and not any(x is not None for x in labels):
-        return "\n\n".join(b.text for b in blocks)
+    long = [b.text.lower().split() for b in blocks if not b.skipped and len(b.text.split()) >= SHORT]
+    known = not long or any(stop_share(words) >= STOP_LOW for words in long)
+    labels = [classify(b, known) for b in blocks]
+    if GOOD not in labels:
+        return "\n\n".join(b.text for b, label in zip(blocks, labels) if label is None)
     return "\n\n".join(b.text for b, good in zip(blocks, inherit(labels)) if good)
 
 

@@ -46,6 +46,25 @@ def encoding(vocabulary: str):
     return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def slow_encoding(vocabulary: str):
+    """The same tokenizer in the library that the file is made for."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(vocabulary)
+
+
+def encode(text: str, vocabulary: str) -> list[int]:
+    """The token ids of a text.
+
+    A run of some hundred thousand spaces is too deep for the fast tokenizer's
+    pattern; such a text goes through the slower one.
+    """
+    try:
+        return encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return slow_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
            id: str = "doc_id", text: str = "text", ids: bool = False) -> DataFrame:
     """Cut each document's token ids into pieces of at most ``size``.
@@ -60,13 +79,12 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
     Repeated rows are separate documents.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoding(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows, numbers, starts, lengths, sums, tokens = [], [], [], [], [], []
                 for row, value in enumerate(part.column(1).to_pylist()):
-                    codes = np.array([*bpe.encode(value or "", allowed_special="all"), end], "<u4")
+                    codes = np.array([*encode(value or "", tokenizer), end], "<u4")
                     bounds = [0, *range((len(codes) - 1) % size + 1, len(codes) + 1, size)]
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         rows.append(row)
