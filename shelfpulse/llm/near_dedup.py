@@ -25,9 +25,11 @@ from shelfpulse.llm.common import save
 BANDS, BAND_SIZE = 42, 6
 SLOTS = 1 << 20
 #: Rounds that link documents through one centre each before all open pairs are compared.
-CENTRE_ROUNDS = 6
+CENTRE_ROUNDS = 2
 #: The comparison of all open pairs may begin earlier if it takes this many a bucket member.
 EACH = 2
+#: Members of a bucket compared with each other at once, and rows and shingles handled together.
+BLOCK, TOGETHER, COLUMNS = 1024, 20_000, 4096
 #: A sketch has one bit per coordinate.  At a similarity of 0.8, 231 of 256 bits agree on average
 #: and fewer than 200 once in ten million pairs, so only pairs from there on are compared in full.
 SKETCH, ALIKE = ["s0", "s1", "s2", "s3"], 200
@@ -143,6 +145,81 @@ def agreement(*pairs: tuple[Column, Column]) -> Column:
     return F.lit(64 * len(pairs)) - sum(F.bit_count(a.bitwiseXOR(b)) for a, b in pairs)
 
 
+def closest(rows: np.ndarray, slots: np.ndarray, sizes: np.ndarray, other: np.ndarray, percent: int):
+    """Pairs of an ``other`` row and one of the rest whose sets may be similar enough.
+
+    ``slots`` are the lowest 16 bits of the shingles of ``rows``, row by row.
+    The slots two sets share, and those that a set lost to collisions, bound
+    the shingles they share from above, so no pair is missed and few are added.
+    """
+    both = np.unique(rows << 16 | slots)
+    rows, slots = both >> 16, both & 0xFFFF
+    lost = sizes - np.bincount(rows, minlength=len(sizes))
+    common = np.bincount(slots, minlength=1 << 16) > 1
+    place = np.cumsum(common) - 1
+    rows, columns = rows[common[slots]], place[slots[common[slots]]]
+    a, b = np.flatnonzero(other), np.flatnonzero(~other)
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, int(common.sum()), COLUMNS):
+        part = (columns >= at) & (columns < at + COLUMNS)
+        holds = np.zeros((len(sizes), min(COLUMNS, int(common.sum()) - at)), np.float32)
+        holds[rows[part], columns[part] - at] = 1
+        shared += holds[a] @ holds[b].T
+    shared += np.minimum(lost[a][:, None], lost[b])
+    x, y = np.nonzero(100 * shared >= percent * (sizes[a][:, None] + sizes[b] - shared))
+    return a[x], b[y]
+
+
+def _close(percent: int):
+    """Cells of buckets to the pairs (a, b) of nodes in different components that may be linked."""
+    def close(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("bucket", "ascending"), ("i", "ascending"), ("j", "ascending")]).combine_chunks()
+        key = np.stack([cells[c].to_numpy() for c in ("bucket", "i", "j")])
+        starts = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)])
+        node, component, sizes, other = (cells[c].to_numpy() for c in ("node", "component", "size", "other"))
+        slots = cells["slots"].combine_chunks()
+        ends = np.r_[0, np.cumsum(slots.value_lengths().to_numpy())]
+        values = slots.flatten().to_numpy().astype(np.int64) + (1 << 15)
+        found = [(np.empty(0, np.int64),) * 2]
+        for start, end in zip(starts, [*starts[1:], len(node)]):
+            rows = np.repeat(np.arange(end - start), np.diff(ends[start:end + 1]))
+            a, b = closest(rows, values[ends[start]:ends[end]], sizes[start:end], other[start:end], percent)
+            apart = component[start + a] != component[start + b]
+            pairs = node[start + a[apart]], node[start + b[apart]]
+            found.append((np.minimum(*pairs), np.maximum(*pairs)))
+        return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
+    return close
+
+
+def close_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of a bucket that are in different components and may be linked.
+
+    Members outside the bucket's main component are compared with all others, in
+    cells of bounded size.  Only pairs that pass leave the cells.
+    """
+    sizes = rows.groupBy("bucket").agg(
+        F.ceil(F.count_if(F.expr("component <> main")) / BLOCK).cast("int").alias("others"),
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("members"))
+    slots = F.transform("hashes", lambda x: (x.bitwiseAND(0xFFFF) - (1 << 15)).cast("short"))
+    held = (rows.select("bucket", "node", "component", "main").join(sizes, "bucket")
+            .join(sets.select("node", F.size("hashes").cast("long").alias("size"), slots.alias("slots")), "node"))
+
+    def dealt(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+    roles = F.array(F.struct(F.lit(False).alias("other"), every("others").alias("i"), F.array(dealt("members")).alias("j")),
+                    F.struct(F.lit(True).alias("other"), F.array(dealt("others")).alias("i"), every("members").alias("j")))
+    cells = (held.select("*", F.explode(F.filter(roles, lambda r: ~r["other"] | F.expr("component <> main"))).alias("role"))
+             .select("bucket", "node", "component", "size", "slots", "role.other", F.explode("role.i").alias("i"), "role.j")
+             .withColumn("j", F.explode("j")))
+    groups = rows.count() // TOGETHER + 1
+    return (cells.groupBy(F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(groups)).alias("group"))
+            .applyInArrow(_close(percent), "a long, b long").distinct())
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("hashes").alias("_a"))
@@ -194,8 +271,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     Equal sets share a node (a 64-bit hash), so exact copies cost one row each.
     In each bucket of documents that agree on a band, members are compared with
-    a centre instead of with each other, and only pairs that are still in
-    different components after a few centres are compared one by one.
+    a centre instead of with each other.  After two centres, members that are
+    still apart from the bucket's main component are compared with all others.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -232,12 +309,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                      .agg(F.max(F.struct(alike.alias("alike"), F.col("centre.node").alias("b"))).alias("best"))
                      .select("a", "best.b"))
         else:
-            other = rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("_b"),
-                                *[F.col(c).alias(f"_{c}") for c in SKETCH])
-            alike = agreement(*[(F.col(c), F.col(f"_{c}")) for c in SKETCH])
-            pairs = (rows.where("component <> main").join(other, "bucket")
-                     .where(F.expr("component <> _b") & (alike >= ALIKE))
-                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+            pairs = close_pairs(rows, sets, percent)
         found = save(linked(save(pairs, "pairs"), sets, percent), "similar")
         label = nodes.select(F.col("node").alias("a"), F.col("component").alias("_a"))
         links = (found.join(label, "a").join(label.toDF("b", "_b"), "b")
