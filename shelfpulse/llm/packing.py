@@ -13,7 +13,7 @@ import functools
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -53,16 +53,20 @@ def slow_encoding(vocabulary: str):
     return Tokenizer.from_str(vocabulary)
 
 
-def encode(text: str, vocabulary: str) -> list[int]:
-    """The token ids of a text.
+def encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """The function from a text to its token ids.
 
     A run of some hundred thousand spaces is too deep for the fast tokenizer's
     pattern; such a text goes through the slower one.
     """
-    try:
-        return encoding(vocabulary).encode(text, allowed_special="all")
-    except ValueError:
-        return slow_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+    bpe = encoding(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return bpe.encode(text, allowed_special="all")
+        except ValueError:
+            return slow_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+    return encode
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
@@ -79,12 +83,13 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int,
     Repeated rows are separate documents.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows, numbers, starts, lengths, sums, tokens = [], [], [], [], [], []
                 for row, value in enumerate(part.column(1).to_pylist()):
-                    codes = np.array([*encode(value or "", tokenizer), end], "<u4")
+                    codes = np.array([*encode(value or ""), end], "<u4")
                     bounds = [0, *range((len(codes) - 1) % size + 1, len(codes) + 1, size)]
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         rows.append(row)
