@@ -10,9 +10,9 @@ the language with the least wins.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -150,11 +150,6 @@ class CrossParser:
         return total * np.array(self.bits) / sizes[:, None]
 
 
-@functools.lru_cache(maxsize=2)
-def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(references))
-
-
 def language(text: Column, references: dict[str, str]) -> Column:
     """``struct<lang string, score double>`` for a text column.
 
@@ -163,22 +158,20 @@ def language(text: Column, references: dict[str, str]) -> Column:
     null or has no letter, or any text when there is no reference, is ``und``
     with score 0.
     """
-    key = tuple(sorted(references.items()))
+    key = sorted(references)
 
-    @F.pandas_udf("lang string, score double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    def judged(texts: pd.Series, parser: CrossParser | None) -> pd.DataFrame:
         out = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
         known = [i for i, t in enumerate(texts) if t]
-        if not known or not key:
+        if not known or parser is None:
             return out
-        parser = _parser(key)
         lang, score = out["lang"].to_numpy(object, copy=True), np.zeros(len(texts))
         group: list[int] = []
         size = 0
         for i in known:
             group.append(i)
             size += len(texts.iat[i])
-            if size > 2_000_000 or i == known[-1]:
+            if size > 500_000 or i == known[-1]:
                 bits = parser.entropies([texts.iat[j] for j in group])
                 order = np.sort(bits, axis=1)
                 lang[group] = np.array(parser.languages, object)[bits.argmin(axis=1)]
@@ -186,4 +179,10 @@ def language(text: Column, references: dict[str, str]) -> Column:
                 group, size = [], 0
         return pd.DataFrame({"lang": lang, "score": score})
 
+    @F.pandas_udf("lang string, score double")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        parser = CrossParser(references) if key else None  # freed with the task, as its tables are large
+        for texts in batches:
+            yield judged(texts, parser)
+
     return judge(F.when(text.rlike(r"\p{L}"), text))

@@ -29,7 +29,7 @@ CENTRE_ROUNDS = 2
 #: The comparison of all open pairs may begin earlier if it takes this many a bucket member.
 EACH = 2
 #: Members of a bucket compared with each other at once, and rows and shingles handled together.
-BLOCK, TOGETHER, COLUMNS = 1024, 20_000, 4096
+BLOCK, TOGETHER, COLUMNS = 1024, 4000, 4096
 #: A sketch has one bit per coordinate.  At a similarity of 0.8, 231 of 256 bits agree on average
 #: and fewer than 200 once in ten million pairs, so only pairs from there on are compared in full.
 SKETCH, ALIKE = ["s0", "s1", "s2", "s3"], 200
@@ -64,7 +64,7 @@ def shingles(text: str | None, width: int, known: dict[bytes, int]) -> np.ndarra
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(known) > 200_000:
+    if len(known) > 50_000:
         known.clear()
     for word in words:
         if word not in known:
@@ -179,11 +179,12 @@ def _close(percent: int):
         node, component, sizes, other = (cells[c].to_numpy() for c in ("node", "component", "size", "other"))
         slots = cells["slots"].combine_chunks()
         ends = np.r_[0, np.cumsum(slots.value_lengths().to_numpy())]
-        values = slots.flatten().to_numpy().astype(np.int64) + (1 << 15)
+        values = slots.flatten().to_numpy()
         found = [(np.empty(0, np.int64),) * 2]
         for start, end in zip(starts, [*starts[1:], len(node)]):
             rows = np.repeat(np.arange(end - start), np.diff(ends[start:end + 1]))
-            a, b = closest(rows, values[ends[start]:ends[end]], sizes[start:end], other[start:end], percent)
+            own = values[ends[start]:ends[end]].astype(np.int64) + (1 << 15)
+            a, b = closest(rows, own, sizes[start:end], other[start:end], percent)
             apart = component[start + a] != component[start + b]
             pairs = node[start + a[apart]], node[start + b[apart]]
             found.append((np.minimum(*pairs), np.maximum(*pairs)))
