@@ -47,8 +47,8 @@ ITERATIONS = 12
 HELD_OUT = 40
 #: The most frequent words, whose counts go to every task.  Others are joined.
 COMMON_WORDS = 1 << 17
-#: Texts handled at once, in bytes.
-CHUNK = 4_000_000
+#: Texts handled at once, in bytes, and how many such pieces ask for their n-grams together.
+CHUNK, PIECES = 4_000_000, 8
 
 
 def words(text: str | None) -> list[bytes]:
@@ -364,61 +364,72 @@ def _ask(parts: int):
     """(text, _row) to numbered chunks of these rows, and each chunk's distinct n-grams by part of the table."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, names = TaskContext.get().partitionId() << 32, ["chunk", "text", "_row", "part", "keys"]
+        kinds, found, waiting = None, [], 0
+
+        def asked() -> pa.RecordBatch:
+            keys = np.sort(pd.unique(np.concatenate(found)))
+            wanted = [(part, packed(keys[at])) for part, at in split(keys, parts)]
+            n = len(wanted)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, chunk)), *(pa.nulls(n, kind) for kind in kinds),
+                 pa.array([part for part, _ in wanted], pa.int32()), pa.array([x for _, x in wanted], pa.binary())], names)
+
         for batch in batches:
+            kinds = batch.schema.types
             for texts, rows in chunks(batch):
                 n = rows.num_rows
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.column(0), rows.column(1),
                                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
                 data, starts = spelled(texts)
-                keys = np.sort(pd.unique(grams(data)[printed(data, starts)]))
-                found = [(part, packed(keys[at])) for part, at in split(keys, parts)]
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, chunk)), pa.nulls(n, rows.column(0).type), pa.nulls(n, rows.column(1).type),
-                     pa.array([part for part, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())],
-                    names)
-                chunk += 1
+                found.append(pd.unique(grams(data)[printed(data, starts)]))
+                waiting += len(data)
+                if waiting >= PIECES * CHUNK:
+                    yield asked()
+                    chunk, found, waiting = chunk + 1, [], 0
+        if found:
+            yield asked()
     return ask
 
 
 def _answer(short: list[tuple[np.ndarray, ...]], weights: np.ndarray):
-    """What chunks ask of a part of the table: log10 probabilities in the order of the n-grams."""
+    """What chunks ask of a part of the table: their n-grams with log10 probabilities."""
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         counts, out = short + orders(*tallied(table), SHORT + 1, ORDER) if asked.num_rows else [], []
         for keys in asked["keys"] if asked.num_rows else ():
             *_, p = mixed(estimates(unpacked(keys), counts), weights)
             out.append(np.log10(p).astype(np.float32).tobytes())
         return pa.table({"chunk": asked["chunk"] if out else pa.array([], pa.int64()),
-                         "part": asked["part"] if out else pa.array([], pa.int32()), "p": pa.array(out, pa.binary())})
+                         "keys": asked["keys"] if out else pa.array([], pa.binary()), "p": pa.array(out, pa.binary())})
     return answer
 
 
 def with_spelling(rows: DataFrame, table: DataFrame, short: list[tuple[np.ndarray, ...]], parts: int,
                   weights: np.ndarray, use: Callable, schema: StructType | str) -> DataFrame:
-    """``use(texts, rows, spelling)`` for each chunk of ``rows`` (text, _row), from the n-grams of ``table``."""
+    """``use(texts, rows, spelling)`` for all ``rows`` (text, _row), some at a time, from the n-grams of ``table``."""
     kind = (StructType().add("chunk", LongType()).add("text", StringType()).add("_row", rows.schema["_row"].dataType)
             .add("part", IntegerType()).add("keys", BinaryType()))
     asked = save(rows.mapInArrow(_ask(parts), kind), "asked")
     answers = (asked.where("keys is not null").select("chunk", "part", "keys").groupBy("part")
-               .cogroup(table.groupBy("part")).applyInArrow(_answer(short, weights), "chunk long, part int, p binary"))
+               .cogroup(table.groupBy("part")).applyInArrow(_answer(short, weights), "chunk long, keys binary, p binary"))
 
     def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = [words(text) for text in chunk["text"].to_pylist()]
-        return use(texts, chunk, spelling(texts, answers, parts))
-
-    return (asked.where("keys is null").select("chunk", "text", "_row").groupBy("chunk")
+        keys = np.concatenate([unpacked(x) for x in answers["keys"]])
+        p = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["p"]])
+        order = np.argsort(keys)
+        keys, p = keys[order], p[order]
+        return pa.concat_tables(use(texts, pa.Table.from_batches([piece]), spelling(texts, keys, p))
+                                for batch in chunk.to_batches() for texts, piece in chunks(batch))
+
+    return (asked.where("keys is null").select("text", "_row", "chunk").groupBy("chunk")
             .cogroup(answers.groupBy("chunk")).applyInArrow(finish, schema))
 
 
-def spelling(texts: list[list[bytes]], answers: pa.Table, parts: int) -> np.ndarray:
-    """Log10 probability of spelling each token, the ends of the texts included."""
+def spelling(texts: list[list[bytes]], keys: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Log10 probability of spelling each token, the ends of the texts included, from that of the sorted n-grams."""
     data, starts = spelled(texts)
     use = printed(data, starts)
-    keys, place = distinct(grams(data)[use])
-    found = {part: p for part, p in zip(answers["part"].to_pylist(), answers["p"].to_pylist())}
-    each = np.empty(len(keys))
-    for part, at in split(keys, parts):
-        each[at] = np.frombuffer(found[part], np.float32)
+    own, place = distinct(grams(data)[use])
+    each = p[np.searchsorted(keys, own)].astype(np.float64)
     data = data[use]
     ends = np.flatnonzero((data == 32) | (data == 10))
     return np.add.reduceat(each[place], np.concatenate([[0], ends[:-1] + 1]))
