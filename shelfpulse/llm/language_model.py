@@ -48,7 +48,7 @@ HELD_OUT = 40
 #: The most frequent words, whose counts go to every task.  Others are joined.
 COMMON_WORDS = 1 << 17
 #: Texts handled at once, in bytes, and how many such pieces ask for their n-grams together.
-CHUNK, PIECES = 4_000_000, 8
+CHUNK, PIECES = 1_500_000, 20
 
 
 def words(text: str | None) -> list[bytes]:
@@ -184,7 +184,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Tally:
-    """Sums of n-gram counts, merged whenever a few million have come together."""
+    """Sums of n-gram counts, merged whenever a million or more have come together."""
 
     def __init__(self):
         self.found, self.size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
@@ -192,7 +192,7 @@ class Tally:
     def add(self, keys: np.ndarray, n: np.ndarray) -> None:
         self.found.append((keys, n))
         self.size += len(keys)
-        if self.size > max(4_000_000, len(self.found[0][0])):
+        if self.size > max(1_000_000, len(self.found[0][0])):
             self.total()
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
@@ -364,10 +364,10 @@ def _ask(parts: int):
     """(text, _row) to numbered chunks of these rows, and each chunk's distinct n-grams by part of the table."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, names = TaskContext.get().partitionId() << 32, ["chunk", "text", "_row", "part", "keys"]
-        kinds, found, waiting = None, [], 0
+        kinds, found, waiting = None, np.empty(0, np.int64), 0
 
         def asked() -> pa.RecordBatch:
-            keys = np.sort(pd.unique(np.concatenate(found)))
+            keys = np.sort(found)
             wanted = [(part, packed(keys[at])) for part, at in split(keys, parts)]
             n = len(wanted)
             return pa.RecordBatch.from_arrays(
@@ -381,12 +381,12 @@ def _ask(parts: int):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.column(0), rows.column(1),
                                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
                 data, starts = spelled(texts)
-                found.append(pd.unique(grams(data)[printed(data, starts)]))
+                found = pd.unique(np.concatenate([found, pd.unique(grams(data)[printed(data, starts)])]))
                 waiting += len(data)
                 if waiting >= PIECES * CHUNK:
                     yield asked()
-                    chunk, found, waiting = chunk + 1, [], 0
-        if found:
+                    chunk, found, waiting = chunk + 1, found[:0], 0
+        if waiting:
             yield asked()
     return ask
 
