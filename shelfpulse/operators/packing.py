@@ -1,18 +1,13 @@
 """Work tables for a rate-limited count service: pack, unpack, prune.
 
-Greedy packing is sequential by nature.  Queries are hash-partitioned,
-sorted within each partition, and folded by a small per-partition pandas
-function that streams through the rows in Arrow batches; no partition is
-ever collected whole.  The cost of running in parallel is at most one
-part-filled pack per partition.
+Greedy packing is sequential by nature, so queries are cut into blocks of
+bounded size, and each block is folded into requests by one SQL aggregate.
+The cost of working in blocks is at most one part-filled request per block.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse import config
@@ -20,24 +15,30 @@ from shelfpulse.functions import text
 from shelfpulse.operators import skew
 from shelfpulse.session import cut_lineage
 
+BLOCK = 500  # queries folded together: about 50 requests
+
+
+def _greedy_requests(queries: Column, limit: int, separator: str) -> Column:
+    """Fold an array of queries, in order, into an array of (payload, n_queries).
+
+    A query joins the open request while the joined text stays under ``limit``.
+    """
+    def request(payload: Column, n: Column) -> Column:
+        return F.struct(payload.alias("payload"), n.cast("int").alias("n_queries"))
+
+    def add(acc: Column, query: Column) -> Column:
+        joined = F.concat(acc["open"]["payload"], F.lit(separator), query)
+        fits = F.length(joined) < limit
+        return F.struct(
+            F.when(fits, acc["full"]).otherwise(F.array_append(acc["full"], acc["open"])).alias("full"),
+            F.when(fits, request(joined, acc["open"]["n_queries"] + 1))
+            .otherwise(request(query, F.lit(1))).alias("open"))
 
-def _greedy_pack(limit: int, sep_len: int):
-    """Fold sorted (part, query) rows into (part, pack_no) assignments."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, pack, used = None, -1, 0
-        for b in batches:
-            packs = []
-            for p, q in zip(b["part"].tolist(), b["query"].tolist()):
-                n = len(q)
-                if p != part:
-                    part, pack, used = p, pack + 1, n
-                elif used + sep_len + n < limit:
-                    used += sep_len + n
-                else:
-                    pack, used = pack + 1, n
-                packs.append(pack)
-            yield pd.DataFrame({"part": b["part"], "pack": packs, "query": b["query"]})
-    return fold
+    start = F.struct(
+        F.array().cast("array<struct<payload:string,n_queries:int>>").alias("full"),
+        request(F.element_at(queries, 1), F.lit(1)).alias("open"))
+    return F.aggregate(F.slice(queries, 2, F.size(queries)), start, add,
+                       lambda acc: F.array_append(acc["full"], acc["open"]))
 
 
 def query_pack(catalog: DataFrame, limit: int = config.PACK_LIMIT,
@@ -50,16 +51,14 @@ def query_pack(catalog: DataFrame, limit: int = config.PACK_LIMIT,
     """
     spark = catalog.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    queries = (catalog.select("query").where(F.length("query") < limit)
-               .repartition(parts, "query")
-               .sortWithinPartitions("query")
-               .select(F.spark_partition_id().alias("part"), "query"))
-    packed = queries.mapInPandas(_greedy_pack(limit, len(separator)),
-                                 "part int, pack long, query string")
-    return (packed.groupBy("part", "pack")
-            .agg(F.array_sort(F.collect_list("query")).alias("members"))
-            .select(F.concat(F.lit(prefix), F.array_join("members", separator)).alias("request_url"),
-                    F.size("members").cast("int").alias("n_queries")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("query"))
+    # Blocks lie inside a part, so grouping by both needs no further shuffle.
+    blocks = (catalog.select("query").where(F.length("query") < limit)
+              .withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)))
+              .withColumn("block", F.floor((place - 1) / BLOCK))
+              .groupBy("part", "block").agg(F.array_sort(F.collect_list("query")).alias("queries")))
+    return (blocks.select(F.explode(_greedy_requests(F.col("queries"), limit, separator)).alias("r"))
+            .select(F.concat(F.lit(prefix), "r.payload").alias("request_url"), "r.n_queries"))
 
 
 def query_unpack(urls: DataFrame, separator: str = config.PACK_SEPARATOR) -> DataFrame:
