@@ -18,7 +18,6 @@ Beside it stands a smoothed word-frequency score, the baseline to beat.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,18 +107,35 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], rank[codes]
 
 
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins in the sorted ``keys``."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+
+
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys`` and how often each occurs."""
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
 def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct ``keys`` with the sum of ``n`` for each."""
-    found, place = distinct(keys)
-    return found, np.bincount(place, n, len(found)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(n[order], starts, dtype=np.int64)
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    return zlib.compress(np.diff(numbers, prepend=0).tobytes(), 1)
+    """Differences of the numbers, compressed with bytes of equal rank side by side."""
+    steps = np.diff(numbers, prepend=0).astype(np.int64)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(value: pa.Scalar) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zlib.decompress(value.as_py()), np.int64))
+    planes = np.frombuffer(zstandard.decompress(value.as_py()), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
 
 
 def split(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -222,7 +239,7 @@ def _count_grams(parts: int):
                     if own := [text for text, flag in zip(texts, flags) if flag == held]:
                         data, starts = spelled(own)
                         keys = grams(data)[printed(data, starts)]
-                        tally.add(*summed(keys, np.ones(len(keys))))
+                        tally.add(*counted(keys))
         for held, tally in tallies.items():
             keys, n = tally.total()
             rows = [(held, part, packed(keys[at]), packed(n[at])) for part, at in split(keys, parts)]
@@ -367,8 +384,7 @@ def _ask(parts: int):
         kinds, found, waiting = None, np.empty(0, np.int64), 0
 
         def asked() -> pa.RecordBatch:
-            keys = np.sort(found)
-            wanted = [(part, packed(keys[at])) for part, at in split(keys, parts)]
+            wanted = [(part, packed(found[at])) for part, at in split(found, parts)]
             n = len(wanted)
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, chunk)), *(pa.nulls(n, kind) for kind in kinds),
@@ -381,7 +397,8 @@ def _ask(parts: int):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.column(0), rows.column(1),
                                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
                 data, starts = spelled(texts)
-                found = pd.unique(np.concatenate([found, pd.unique(grams(data)[printed(data, starts)])]))
+                own, _ = counted(grams(data)[printed(data, starts)])
+                found, _ = counted(np.concatenate([found, own]))
                 waiting += len(data)
                 if waiting >= PIECES * CHUNK:
                     yield asked()
