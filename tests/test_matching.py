@@ -66,3 +66,17 @@ def test_hot_word_is_spread_over_tasks(spark):
     assert {r["word"]: r["_salts"] for r in hot.collect()} == {"virginia": 2, "waves": 2, "woolf": 2}
     found = matching.mention_match(rows, catalog(spark, QUERIES), broadcast_bytes=0)
     assert sorted(int(r["post_id"]) for r in found.collect()) == list(range(0, 4000, 2))
+
+
+def test_books_that_share_their_rarest_word(spark):
+    # 400 made-up books by authors of one family: each name is shared by 20 of them, each title word too.
+    books = spark.range(400).select(F.format_string("(given%d%%20smith%%20title%d)", F.col("id") % 20,
+                                                    (F.col("id") / 20).cast("int")).alias("query"))
+    p = posts(spark, [f"given{i % 20} smith wrote title{i // 20}" for i in range(0, 400, 7)] + ["only smith given3"])
+    want = sorted((str(n), f"(given{i % 20}%20smith%20title{i // 20})") for n, i in enumerate(range(0, 400, 7)))
+    for limit in (matching.BROADCAST_BYTES, 0):
+        found = matching.mention_match(p, books, broadcast_bytes=limit)
+        assert sorted((r["post_id"], r["query"]) for r in found.collect()) == want
+    # No key is shared by more than a few books, so a post meets few that it doesn't mention.
+    shared = matching.book_anchors(books).groupBy("pair").count().agg(F.max("count")).first()[0]
+    assert shared <= matching.FEW_BOOKS
