@@ -80,3 +80,16 @@ def test_books_that_share_their_rarest_word(spark):
     # No key is shared by more than a few books, so a post meets few that it doesn't mention.
     shared = matching.book_anchors(books).groupBy("pair").count().agg(F.max("count")).first()[0]
     assert shared <= matching.FEW_BOOKS
+
+
+def test_hashtag_of_a_title_that_many_books_have(spark):
+    # 60 made-up books with one title and different authors.
+    books = spark.range(60).select(F.format_string("(author%d%%20sea%%20wild)", "id").alias("query"),
+                                   F.lit("Wild Sea").alias("title_short"))
+    p = posts(spark, ["#wildsea by author7", "author8 #WildSea author9", "#wildsea", "#wildseas author7"])
+    want = [("0", "(author7%20sea%20wild)"), ("1", "(author8%20sea%20wild)"), ("1", "(author9%20sea%20wild)")]
+    for limit in (matching.BROADCAST_BYTES, 0):
+        found = matching.mention_match_variants(p, books, broadcast_bytes=limit)
+        assert sorted((r["post_id"], r["query"]) for r in found.collect()) == want
+    shared = matching.hashtag_forms(books).groupBy("form", "pair").count().agg(F.max("count")).first()[0]
+    assert shared <= matching.FEW_BOOKS
