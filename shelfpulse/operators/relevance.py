@@ -38,13 +38,20 @@ def _keyword_seq(s: Column) -> Column:
     return text.keyword_words(F.regexp_replace(s, text.ANGLE_SPAN, " "), F.lit(""))
 
 
-def phrases(post: Column, title: Column, authors: Column) -> tuple[Column, Column]:
-    """Whether the title's words, and the authors' in either name order, stand together in the post."""
-    words = _phrase(_keyword_seq(post))
-    title_words, author_words = _keyword_seq(title), _keyword_seq(authors)
-    return ((F.size(title_words) > 0) & words.contains(_phrase(title_words)),
-            (F.size(author_words) > 0) & (words.contains(_phrase(author_words))
-                                          | words.contains(_phrase(F.reverse(author_words)))))
+def with_phrases(pairs: DataFrame, post: Column, title: Column, authors: Column) -> DataFrame:
+    """Add whether the title's words (``title_phrase``), and the authors' in either name order
+    (``author_phrase``), stand together in the post.
+
+    The word lists are columns of their own, so each is made once a row.
+    """
+    listed = pairs.withColumns({"_post": _phrase(_keyword_seq(post)), "_title": _keyword_seq(title),
+                                "_authors": _keyword_seq(authors)})
+    words = F.col("_post")
+    return listed.withColumns({
+        "title_phrase": (F.size("_title") > 0) & words.contains(_phrase(F.col("_title"))),
+        "author_phrase": (F.size("_authors") > 0) & (words.contains(_phrase(F.col("_authors")))
+                                                     | words.contains(_phrase(F.reverse("_authors")))),
+    }).drop("_post", "_title", "_authors")
 
 
 def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
@@ -55,12 +62,13 @@ def score_pairs(pairs: DataFrame, cues: list[str] | None = None) -> DataFrame:
     has_cue: the post uses a reading cue word.
     """
     cues = list(READING_CUES if cues is None else cues)
-    title_phrase, author_phrase = phrases(F.col("text"), F.col("title_short"), F.col("authors"))
-    has_cue = F.arrays_overlap(_word_seq(F.col("text")), F.array(*[F.lit(c) for c in cues]))
+    found = (with_phrases(pairs, F.col("text"), F.col("title_short"), F.col("authors"))
+             .withColumn("has_cue", F.arrays_overlap(_word_seq(F.col("text")), F.array(*[F.lit(c) for c in cues]))))
+    title_phrase, author_phrase, has_cue = F.col("title_phrase"), F.col("author_phrase"), F.col("has_cue")
     score = (F.when(title_phrase, 0.5).otherwise(0.0)
              + F.when(author_phrase, 0.3).otherwise(0.0)
              + F.when(has_cue, 0.2).otherwise(0.0))
-    return pairs.select(
+    return found.select(
         "post_id", "query",
         F.coalesce(title_phrase, F.lit(False)).alias("title_phrase"),
         F.coalesce(author_phrase, F.lit(False)).alias("author_phrase"),

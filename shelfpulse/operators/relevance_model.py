@@ -50,16 +50,17 @@ def featured(pairs: DataFrame) -> DataFrame:
     lower_words = lambda s: F.filter(F.split(F.lower(s), text.NON_WORD_RUN), lambda w: w != "")
     short, authors = text.short_title(F.coalesce("title", F.lit(""))), F.coalesce("authors", F.lit(""))
     mask = lambda w: F.when(F.array_contains("_own", w), MASK).otherwise(w)
-    title_found, authors_found = relevance.phrases(F.coalesce("text", F.lit("")), short, authors)
-    bagged = (pairs.withColumn("_own", lower_words(F.concat_ws(" ", short, authors)))
+    bagged = (relevance.with_phrases(pairs, F.coalesce("text", F.lit("")), short, authors)
+              .withColumn("_own", lower_words(F.concat_ws(" ", short, authors)))
               .withColumn("_words", F.transform(lower_words(F.coalesce("text", F.lit(""))), mask))
               .withColumn("_next", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))))
               .withColumn("_bag", F.array_distinct(F.concat(
                   "_words", F.zip_with("_words", "_next", lambda a, b: F.concat_ws(" ", a, b)),
-                  F.array(F.concat(F.lit("title "), title_found.cast("string")),
-                          F.concat(F.lit("authors "), authors_found.cast("string")))))))
+                  F.array(F.concat(F.lit("title "), F.col("title_phrase").cast("string")),
+                          F.concat(F.lit("authors "), F.col("author_phrase").cast("string")))))))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_bag", outputCol="features")
-    return hashing.transform(bagged).drop("_own", "_words", "_next", "_bag")
+    return hashing.transform(bagged).drop(
+        "_own", "_words", "_next", "_bag", "title_phrase", "author_phrase")
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel | None:
