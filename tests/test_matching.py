@@ -93,3 +93,14 @@ def test_hashtag_of_a_title_that_many_books_have(spark):
         assert sorted((r["post_id"], r["query"]) for r in found.collect()) == want
     shared = matching.hashtag_forms(books).groupBy("form", "pair").count().agg(F.max("count")).first()[0]
     assert shared <= matching.FEW_BOOKS
+
+
+def test_catalog_too_large_for_every_task(spark, monkeypatch):
+    # The words of these made-up books take more than the limit, their keys less: no post word is shuffled.
+    books = spark.range(400).select(F.format_string("(given%d%%20smith%%20title%d)", F.col("id") % 20,
+                                                    (F.col("id") / 20).cast("int")).alias("query"))
+    monkeypatch.setattr(matching, "_candidates_shuffle", None)
+    p = posts(spark, ["Title3 by given4 Smith", "title3 by given4", "smith given1 title0 title2", "smith"])
+    found = matching.mention_match(p, books, broadcast_bytes=10_000)
+    assert sorted((r["post_id"], r["query"]) for r in found.collect()) == [
+        ("0", "(given4%20smith%20title3)"), ("2", "(given1%20smith%20title0)"), ("2", "(given1%20smith%20title2)")]
