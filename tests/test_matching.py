@@ -104,3 +104,14 @@ def test_catalog_too_large_for_every_task(spark, monkeypatch):
     found = matching.mention_match(p, books, broadcast_bytes=10_000)
     assert sorted((r["post_id"], r["query"]) for r in found.collect()) == [
         ("0", "(given4%20smith%20title3)"), ("2", "(given1%20smith%20title0)"), ("2", "(given1%20smith%20title2)")]
+
+
+def test_books_are_looked_up_in_compiled_code(spark, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan is compiled only when it runs
+    try:
+        matching.mention_candidates(posts(spark, TEXTS), catalog(spark, QUERIES), ["created_at"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    # Spark marks the operators that it compiles together with a star.
+    assert len(joins) == 2 and all("*(" in line for line in joins)

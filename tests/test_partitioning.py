@@ -2,6 +2,7 @@
 
 from shelfpulse.operators import matching
 from shelfpulse.plans import common, ranking
+from shelfpulse.session import spread
 
 
 def test_top_books_independent_of_shuffle_partitions(spark, tables_dir):
@@ -42,3 +43,10 @@ def test_last_refresh_round_equals_live_leaderboard(spark, tables_dir):
         "rank", "shortened_title", "author", "year", "mentions", "query")
     board = live.live_leaderboard(spark, tables_dir)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, board.collect()))
+
+
+def test_a_larger_feed_makes_more_tasks(spark):
+    rows = spark.range(0, 1000, numPartitions=4)
+    assert spread(rows).rdd.getNumPartitions() == 4
+    cut = spread(rows, rows_per_task=100)
+    assert cut.rdd.getNumPartitions() == 10 and cut.distinct().count() == 1000
