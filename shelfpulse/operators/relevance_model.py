@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
@@ -30,29 +30,44 @@ REGULARISATION = 0.02
 MASK = "*"
 
 
+def _lower_words(s: Column) -> Column:
+    return F.filter(F.split(F.lower(s), text.NON_WORD_RUN), lambda w: w != "")
+
+
+def _short(title: str) -> Column:
+    return text.short_title(F.coalesce(title, F.lit("")))
+
+
+def own_words(title: str, authors: str) -> Column:
+    """The words of a book's short title and authors, which are masked in posts about it."""
+    return _lower_words(F.concat_ws(" ", _short(title), F.coalesce(authors, F.lit(""))))
+
+
 def majority(labels: DataFrame) -> DataFrame:
-    """(post_id, isbn, about_book, text, title, authors): what most labels of a pair say.
+    """(post_id, isbn, about_book, text, title, authors, own): what most labels of a pair say.
 
-    Pairs that are tied or that no labeller was sure about are left out.
+    Pairs that are tied or that no labeller was sure about are left out.  The
+    pairs are stored, as several models learn from them.
     """
     vote = F.sum(F.when(F.col("about_book"), 1).when(~F.col("about_book"), -1))
     first = F.min(F.struct("label_id", "text", "title", "authors")).alias("first")
-    return (labels.groupBy("post_id", "isbn").agg(vote.alias("vote"), first).where("vote <> 0")
-            .select("post_id", "isbn", (F.col("vote") > 0).alias("about_book"),
-                    "first.text", "first.title", F.array_join("first.authors", " ").alias("authors")))
+    voted = (labels.groupBy("post_id", "isbn").agg(vote.alias("vote"), first).where("vote <> 0")
+             .select("post_id", "isbn", (F.col("vote") > 0).alias("about_book"),
+                     "first.text", "first.title", F.array_join("first.authors", " ").alias("authors")))
+    return cut_lineage(voted.withColumn("own", own_words("title", "authors")))
 
 
 def featured(pairs: DataFrame) -> DataFrame:
     """``pairs`` of a post's text and a book's title and authors, with their bag as a sparse vector.
 
-    Each step is a column of its own, so it is computed once a row.
+    Each step is a column of its own, so it is computed once a row.  The book's
+    ``own_words`` come stored or joined as ``own``: Spark would make a column
+    computed here anew for every word that is compared with it.
     """
-    lower_words = lambda s: F.filter(F.split(F.lower(s), text.NON_WORD_RUN), lambda w: w != "")
-    short, authors = text.short_title(F.coalesce("title", F.lit(""))), F.coalesce("authors", F.lit(""))
-    mask = lambda w: F.when(F.array_contains("_own", w), MASK).otherwise(w)
-    bagged = (relevance.with_phrases(pairs, F.coalesce("text", F.lit("")), short, authors)
-              .withColumn("_own", lower_words(F.concat_ws(" ", short, authors)))
-              .withColumn("_words", F.transform(lower_words(F.coalesce("text", F.lit(""))), mask))
+    mask = lambda w: F.when(F.array_contains("own", w), MASK).otherwise(w)
+    post = F.coalesce("text", F.lit(""))
+    bagged = (relevance.with_phrases(pairs, post, _short("title"), F.coalesce("authors", F.lit("")))
+              .withColumn("_words", F.transform(_lower_words(post), mask))
               .withColumn("_next", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))))
               .withColumn("_bag", F.array_distinct(F.concat(
                   "_words", F.zip_with("_words", "_next", lambda a, b: F.concat_ws(" ", a, b)),
@@ -60,7 +75,7 @@ def featured(pairs: DataFrame) -> DataFrame:
                           F.concat(F.lit("authors "), F.col("author_phrase").cast("string")))))))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_bag", outputCol="features")
     return hashing.transform(bagged).drop(
-        "_own", "_words", "_next", "_bag", "title_phrase", "author_phrase")
+        "own", "_words", "_next", "_bag", "title_phrase", "author_phrase")
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -110,6 +125,6 @@ def feed_pairs(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     found = matching.mention_candidates(posts, catalog, ["created_at", "text"])
     firsts = cut_lineage(found.groupBy("post_id", "query").agg(F.min(F.struct("created_at", "text")).alias("post"))
                          .select("post_id", "query", "post.*"))
-    books = catalog.select("query", "title", "authors")
+    books = catalog.select("query", "title", "authors", own_words("title", "authors").alias("own"))
     return featured(skew.split_join(firsts, books, "query", "inner")).select(
         "post_id", "query", "created_at", "features")

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from shelfpulse.operators import mentions, relevance
+from shelfpulse.operators import mentions, relevance, relevance_model
+from shelfpulse.session import cut_lineage
 
 T0 = dt.datetime(2026, 12, 10)
 
@@ -33,3 +34,14 @@ def test_weekly_change(spark):
     got = {r["query"]: (r["this_week"], r["last_week"], r["change"], r["growth"])
            for r in mentions.weekly_change(m).collect()}
     assert got == {"(a)": (1, 2, -1, -0.5), "(b)": (1, 0, 1, None)}
+
+
+def test_words_of_a_book_are_made_once(spark, capsys):
+    # Made-up post and book.
+    pairs = (spark.createDataFrame([("wild sea by lee", "Wild Sea", "Ann Lee")], "text string, title string, authors string")
+             .withColumn("own", relevance_model.own_words("title", "authors")).transform(cut_lineage))
+    found = relevance_model.featured(pairs)
+    found.explain()
+    # Not a computed list, which would be made anew for each word of the post.
+    assert "array_contains(own#" in capsys.readouterr().out
+    assert "own" not in found.columns and found.count() == 1
