@@ -106,7 +106,7 @@ def feed_reconciliation_job(spark: SparkSession, base_dir: str, as_of: dt.dateti
     """The count service's buckets of the week next to the post feed's counts for the same spans."""
     t = common.tables(spark, base_dir)
     catalog = cut_lineage(common.book_catalog(t))
-    buckets = (ranking.week_buckets(t.count_replies, as_of)
+    buckets = (ranking.week_buckets(spread(t.count_replies, common.ROWS_PER_TASK), as_of)
                .withColumn("query", text.query_of_url("request_url"))
                .join(catalog.select("query"), "query", "left_semi"))
     return req.reconciled(buckets, common.all_mentions(t, catalog))

@@ -1,5 +1,7 @@
 """Results do not depend on how the work is partitioned."""
 
+from pyspark.sql import functions as F
+
 from shelfpulse.operators import matching
 from shelfpulse.plans import common, ranking
 from shelfpulse.session import spread
@@ -50,3 +52,11 @@ def test_a_larger_feed_makes_more_tasks(spark):
     assert spread(rows).rdd.getNumPartitions() == 4
     cut = spread(rows, rows_per_task=100)
     assert cut.rdd.getNumPartitions() == 10 and cut.distinct().count() == 1000
+
+
+def test_rows_in_one_of_many_splits_are_dealt_out(spark):
+    # Like a large file written in one piece: four splits, and all rows in the last.
+    rows = spark.range(0, 1000, numPartitions=4).where("id >= 750")
+    dealt = spread(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 125 and dealt.distinct().count() == 250
