@@ -3,6 +3,7 @@
 import pytest
 
 from shelfpulse import schemas
+from shelfpulse.functions import text
 from shelfpulse.operators import catalog as cat
 
 
@@ -122,3 +123,12 @@ def test_catalog_merge_is_idempotent(spark):
     assert rows == {"(virginia%20waves%20woolf)": "20261107030512",
                     "(beloved%20morrison%20toni)": "20261212030355"}
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_keyword_query_is_made_once_a_row(spark):
+    # A book made up for the test.
+    books = spark.createDataFrame([("1", "Wild Sea: A Novel", ["Ann Lee"], None, 9, "2001", None, None, "r")], schemas.BOOK_META)
+    catalog = cat.build_catalog(books)
+    plan = catalog._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(text.ANGLE_SPAN) == 1  # the pattern stands only in what makes the query
+    assert [r["query"] for r in catalog.collect()] == ["(ann%20lee%20sea%20wild)"]
